@@ -8,12 +8,11 @@ back to the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,12 +60,21 @@ def estimator(name: str, weight_sum: float | None = None, seed: int = 42):
 
 
 def fit(name: str, train: DataFrame, features=FEATURES, seed: int = 42):
-    """Fit model ``name`` on weighted, standardized training rows."""
-    data = assemble(stable_layout(train), features)
-    weight_sum = None
-    if name == "logistic_regression":
-        weight_sum = train.agg(F.sum("weight")).first()[0]
-    return estimator(name, weight_sum, seed).fit(data)
+    """Fit model ``name`` on weighted, standardized training rows.
+
+    The assembled input is persisted for the fit (boosting and L-BFGS read it
+    once per iteration) and released afterwards.
+    """
+    data = assemble(stable_layout(train.select("nct_id", "label", "weight", *features)),
+                    features).select("label", "weight", "features")
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        weight_sum = None
+        if name == "logistic_regression":
+            weight_sum = data.agg(F.sum("weight")).first()[0]
+        return estimator(name, weight_sum, seed).fit(data)
+    finally:
+        data.unpersist()
 
 
 def class1_score(model, df: DataFrame, features=FEATURES) -> DataFrame:
@@ -101,16 +109,6 @@ def importances(model, features=FEATURES) -> list[tuple[str, float]]:
     return list(zip(features, [float(v) for v in values]))
 
 
-@dataclass
-class Ensemble:
-    """A weighted mean of base-model class-1 scores."""
-    models: dict
-    weights: dict
-    kind: str = "weighted_ensemble"
-    meta: object = None
-    extra: dict = field(default_factory=dict)
-
-
 def base_scores(models: dict, df: DataFrame, features=FEATURES) -> DataFrame:
     """One column per base model with its class-1 score. Each model adds a
     projection to the same plan; no joins."""
