@@ -77,3 +77,26 @@ def test_empty_input_gives_null_percentages(spark):
     assert (r.stopped, r.fill_pct, r.loss_pct) == (0, None, None)
     tiers = {r.tier: (r.trials, r.pct) for r in st.risk_tier_distribution(df).collect()}
     assert tiers == {"high": (0, None), "low": (0, None), "other": (0, None)}
+
+
+def test_pipe_delimited_export_round_trip(spark, small_dir, tmp_path):
+    from conftest import rows_of
+    from trialguard.sources.registry import read_clean, read_export, table_path
+    raw = spark.read.parquet(table_path(small_dir, "studies"))
+    out = str(tmp_path / "studies_export")
+    raw.write.option("header", "true").option("sep", "|").option("quote", '"') \
+        .option("escape", '"').option("ignoreLeadingWhiteSpace", "false") \
+        .option("ignoreTrailingWhiteSpace", "false").option("emptyValue", '""') \
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(out)
+    got = read_export(spark, out, "studies", multiline=True)
+    want = read_clean(spark, small_dir, "studies")
+    assert rows_of(got.toPandas()) == rows_of(want.toPandas())
+
+
+def test_stored_rule_relabels_the_same(spark, small_dir):
+    from trialguard.plans import common
+    record = lab.label_definition(common.studies(spark, small_dir), common.features(spark, small_dir))
+    studies = common.studies(spark, small_dir)
+    got = lab.apply_label_definition(studies, record).orderBy("nct_id").collect()
+    want = lab.safety_label(studies).orderBy("nct_id").collect()
+    assert got == want

@@ -159,6 +159,14 @@ def label_definition(studies: DataFrame, feature_ids: DataFrame,
     )
 
 
+def apply_label_definition(studies: DataFrame, record: DataFrame) -> DataFrame:
+    """Label ``studies`` with the keywords of a stored rule record (the output of
+    ``label_definition``, one row). The keyword list is a short array, read once
+    on the driver to build the match expression."""
+    keywords = record.select("safety_keywords").first()[0]
+    return safety_label(studies, keywords=tuple(keywords))
+
+
 # --- Approximate heavy hitters -------------------------------------------
 
 _SUMMARY_SCHEMA = T.StructType([T.StructField("word", T.StringType()),

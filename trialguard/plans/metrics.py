@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialguard.operators import metrics as me
 from trialguard.plans import common
+from trialguard.session import cut_lineage
 
 
 def _scored(spark: SparkSession, root: str) -> DataFrame:
-    return me.stand_in_scores(common.labelled(spark, root))
+    # several passes (bounds, totals, running sums) read the scored rows
+    return cut_lineage(me.stand_in_scores(common.labelled(spark, root)))
 
 
 def score_trials(spark: SparkSession, root: str) -> DataFrame:
     """Stand-in scores and predictions of every labelled trial."""
-    return _scored(spark, root)
+    return me.stand_in_scores(common.labelled(spark, root))
 
 
 def classification_metrics(spark: SparkSession, root: str) -> DataFrame:

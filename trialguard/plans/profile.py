@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from trialguard.operators import features as fe
 from trialguard.operators import profile as pr
 from trialguard.plans import common
-from trialguard.session import output_dir
+from trialguard.session import cut_lineage, output_dir
 
 
 def feature_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Descriptive statistics of each feature."""
-    return pr.feature_statistics(common.features(spark, root))
+    return pr.feature_statistics(cut_lineage(common.features(spark, root)))
 
 
 def feature_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality scores and grade of each feature-table column."""
-    return pr.feature_quality(common.features(spark, root))
+    return pr.feature_quality(cut_lineage(common.features(spark, root)))
 
 
 def feature_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -32,12 +32,12 @@ def label_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of every ordered pair of features."""
-    return pr.feature_correlation(common.features(spark, root))
+    return pr.feature_correlation(cut_lineage(common.features(spark, root)))
 
 
 def feature_distributions(spark: SparkSession, root: str) -> DataFrame:
     """A 20-bin histogram of every feature."""
-    return pr.feature_distributions(common.features(spark, root))
+    return pr.feature_distributions(cut_lineage(common.features(spark, root)))
 
 
 def year_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +75,7 @@ def feature_profile_report(spark: SparkSession, root: str, out: str | None = Non
     """Statistics and quality of every feature-table column; writes the statistics,
     quality and label-balance tables."""
     out = out or output_dir(spark, root, "feature_profile_report")
-    features = common.features(spark, root)
+    features = cut_lineage(common.features(spark, root))
     pr.feature_statistics(features).coalesce(1).write.mode("overwrite").parquet(f"{out}/feature_statistics")
     pr.feature_quality(features).coalesce(1).write.mode("overwrite").parquet(f"{out}/feature_quality")
     pr.label_balance(common.labelled(spark, root)).coalesce(1).write.mode("overwrite") \

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "trialguard.output.dir"
@@ -66,15 +67,20 @@ def output_dir(spark: SparkSession, input_root: str, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it.
+    """Materialise ``df`` and return it, so that several passes over it (model
+    fits, multi-branch aggregates) read it once computed.
 
-    Long plans (iterative model fits, several passes over one table) restart
-    from here after a lost executor instead of recomputing from the scan.
+    With a shared checkpoint folder the table is checkpointed there, which
+    also cuts the lineage: after a lost executor the job restarts from this
+    table instead of from the scans. Without one it is persisted (memory,
+    then disk) and lost blocks are recomputed from the lineage.
     """
     spark = df.sparkSession
     ckpt = checkpoint_dir(spark)
     if not ckpt:
-        raise RuntimeError("spark.checkpoint.dir is not set")
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.count()
+        return kept
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(ckpt)
     return df.checkpoint(eager=True)

@@ -167,3 +167,29 @@ CLEAN_STUDY_VERSIONS_CTE = _clean_cte("study_versions")
 
 # Cleaned studies table, as registry_ingest returns it.
 CLEAN_STUDIES_SQL = f"WITH {CLEAN_STUDIES_CTE} SELECT * FROM clean_studies"
+
+
+def read_export(spark: SparkSession, path: str, name: str, sep: str = "|",
+                multiline: bool = False) -> DataFrame:
+    """Read a registry text export (pipe-delimited with a header by default)
+    with the declared schema of table ``name``, and clean null spellings.
+
+    Values are read as text and cast with ``try_cast``, so a malformed number or
+    date becomes null instead of failing the job. Quoted values may hold
+    doubled quotes; ``multiline`` allows quoted line breaks but stops Spark
+    from splitting a file across tasks, so it is off unless asked for.
+    """
+    raw = (spark.read.option("header", "true").option("sep", sep).option("quote", '"')
+           .option("escape", '"').option("multiLine", str(multiline).lower())
+           .option("inferSchema", "false").csv(path))
+    schema = SCHEMAS[name]
+    present = set(raw.columns)
+    missing = [c for c in REQUIRED.get(name, ()) if c not in present]
+    if missing:
+        raise SchemaError(f"missing required column(s): {', '.join(missing)}")
+    typed = raw.select([
+        (F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})") if f.name in present
+         else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ])
+    return clean_strings(typed)
