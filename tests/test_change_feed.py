@@ -48,3 +48,23 @@ def test_streams_restart_from_checkpoint(spark, small_dir):
     alerts_once = feed.run_safety_alert_stream(spark, whole, f"{once_out}/alerts")
     assert rows_of(status_restarted.toPandas()) == rows_of(status_once.toPandas())
     assert rows_of(alerts_restarted.toPandas()) == rows_of(alerts_once.toPandas())
+
+
+def test_quarantine_holds_every_repeat(spark, odd_dir):
+    from trialguard.plans.changes import change_dedup
+    from trialguard.session import output_dir
+    kept = change_dedup(spark, odd_dir)
+    raw = read_clean(spark, odd_dir, "study_versions")
+    quarantine = spark.read.parquet(output_dir(spark, odd_dir, "change_dedup") + "/quarantine")
+    assert kept.count() == raw.select("change_id").distinct().count()
+    assert quarantine.count() == raw.count() - kept.count()
+    together = rows_of(kept.unionByName(quarantine).toPandas())
+    assert together == rows_of(raw.select(*kept.columns).toPandas())
+
+
+def test_heavily_repeated_change_is_split_into_chunks(spark):
+    rows = [(1, 5), (2, 1), (3, 12)]
+    counted = spark.createDataFrame(rows, "change_id long, copies long").withColumn("v", F.lit("x"))
+    extra = ch.repeated_deliveries(counted.select("change_id", "v", "copies"), chunk=4)
+    got = {r.change_id: r["count"] for r in extra.groupBy("change_id").count().collect()}
+    assert got == {1: 4, 3: 11}

@@ -21,18 +21,35 @@ from trialguard.vocab import SAFETY_20
 VERSION_FIELDS = ("overall_status", "why_stopped", "enrollment", "phase")
 
 
-def mark_repeats(versions: DataFrame) -> DataFrame:
-    """Flag every copy of a change beyond the first with ``is_repeat``.
-
-    Copies share a change_id and are identical, so which copy is kept does
-    not matter; the window partitions by change_id (a copy or two each).
+def count_copies(versions: DataFrame) -> DataFrame:
+    """One row per change_id with its column values and ``copies``, the number
+    of deliveries. Copies are identical, so any one stands for all; the
+    aggregate is partial on every task, so a change delivered very many times
+    never gathers its copies in one task."""
+    cols = [c for c in versions.columns if c != "change_id"]
+    agg = versions.groupBy("change_id").agg(
+        F.first(F.struct(*cols)).alias("__row"), F.count(F.lit(1)).alias("copies"))
+    return agg.select("change_id", *[F.col(f"__row.{c}").alias(c) for c in cols], "copies")
+
+
+def repeated_deliveries(counted: DataFrame, chunk: int = 100_000) -> DataFrame:
+    """The deliveries beyond the first, rebuilt from the copy counts.
+
+    A change with ``copies`` deliveries yields ``copies - 1`` identical rows. The
+    rows are generated in chunks of at most ``chunk``, and the chunks are spread
+    over tasks, so one heavily repeated change is written by many tasks.
     """
-    order = Window.partitionBy("change_id").orderBy("received_at", "updated_at")
-    return versions.withColumn("is_repeat", F.row_number().over(order) > 1)
+    extra = counted.filter(F.col("copies") > 1).withColumn("__extra", F.col("copies") - 1)
+    chunks = extra.withColumn("__chunk", F.explode(F.sequence(
+        F.lit(0).cast("long"), ((F.col("__extra") - 1) / chunk).cast("long"))))
+    spread = chunks.repartition("change_id", "__chunk")
+    size = F.least(F.lit(chunk).cast("long"), F.col("__extra") - F.col("__chunk") * chunk)
+    rows = spread.withColumn("__i", F.explode(F.sequence(F.lit(1).cast("long"), size)))
+    return rows.drop("copies", "__extra", "__chunk", "__i")
 
 
 def dedup_changes(versions: DataFrame) -> DataFrame:
-    """One row per change_id."""
+    """One row per change_id (a partial aggregate; copies are identical)."""
     return versions.dropDuplicates(["change_id"])
 
 
@@ -71,40 +88,72 @@ def upsert_studies(stored: DataFrame, versions: DataFrame) -> DataFrame:
     return merged.select(*cols)
 
 
-def _ordered(versions: DataFrame) -> Window:
-    return Window.partitionBy("nct_id").orderBy("updated_at", "change_id")
+def _day(ts: F.Column) -> F.Column:
+    return F.floor(F.unix_seconds(ts) / 86400).cast("long")
+
+
+def with_previous(versions: DataFrame, value: str = "overall_status") -> DataFrame:
+    """Each version with the previous version's ``value`` in its trial's
+    (updated_at, change_id) order: ``__has_prev`` and ``__prev``.
+
+    Windows run per (trial, UTC day), so a trial with very many versions is
+    spread over many tasks; the first version of a day takes the last version
+    of the trial's previous active day from a per-(trial, day) table, whose
+    per-trial window holds one row per active day.
+    """
+    v = versions.withColumn("__d", _day(F.col("updated_at")))
+    w = Window.partitionBy("nct_id", "__d").orderBy("updated_at", "change_id")
+    inner = v.withColumn("__lag", F.lag(value).over(w)).withColumn("__pos", F.row_number().over(w))
+    last = v.groupBy("nct_id", "__d").agg(
+        F.max(F.struct("updated_at", "change_id", F.col(value).alias("v"))).alias("__last"))
+    carry = last.select("nct_id", "__d", F.lag("__last").over(
+        Window.partitionBy("nct_id").orderBy("__d")).alias("__carry"))
+    out = inner.join(carry, ["nct_id", "__d"])
+    first = F.col("__pos") == 1
+    return out.select(
+        *versions.columns, "__d", "__pos",
+        (~first | F.col("__carry").isNotNull()).alias("__has_prev"),
+        F.when(first, F.col("__carry.v")).otherwise(F.col("__lag")).alias("__prev"))
 
 
 def status_transitions(versions: DataFrame) -> DataFrame:
     """How often trials move from one status to another (null is a status of its own)."""
-    w = _ordered(versions)
-    steps = versions.select("nct_id", F.lag("overall_status").over(w).alias("from_status"),
-                            F.col("overall_status").alias("to_status"),
-                            F.row_number().over(w).alias("__i"))
-    moves = steps.filter((F.col("__i") > 1) & ~F.col("from_status").eqNullSafe(F.col("to_status")))
-    per_trial = moves.groupBy("from_status", "to_status", "nct_id").agg(
+    steps = with_previous(versions)
+    moves = steps.filter(F.col("__has_prev") & ~F.col("__prev").eqNullSafe(F.col("overall_status")))
+    per_trial = moves.groupBy(F.col("__prev").alias("from_status"),
+                              F.col("overall_status").alias("to_status"), "nct_id").agg(
         F.count(F.lit(1)).alias("n"))
     return per_trial.groupBy("from_status", "to_status").agg(
         F.sum("n").cast("bigint").alias("transitions"), F.count(F.lit(1)).alias("trials"))
 
 
 def status_history(versions: DataFrame) -> DataFrame:
-    """Each trial's status history as validity intervals (gaps and islands)."""
-    w = _ordered(versions)
-    changed = ~F.lag("overall_status").over(w).eqNullSafe(F.col("overall_status"))
-    first = F.row_number().over(w) == 1
-    marked = versions.select("nct_id", "updated_at", "change_id", "overall_status",
-                             F.when(first | changed, 1).otherwise(0).alias("__start"))
-    islands = marked.withColumn(
-        "__island", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    """Each trial's status history as validity intervals (gaps and islands).
+
+    Island numbers are per-day running counts of status changes plus the
+    changes of the trial's earlier days (offsets from the small per-day table);
+    each interval's end is the start of the next island, found by a join on
+    (trial, island number) rather than a window over the whole trial.
+    """
+    steps = with_previous(versions)
+    start = (~F.col("__has_prev") | ~F.col("__prev").eqNullSafe(F.col("overall_status")))
+    marked = steps.withColumn("__start", start.cast("long"))
+    per_day = marked.groupBy("nct_id", "__d").agg(F.sum("__start").alias("__n"))
+    before = Window.partitionBy("nct_id").orderBy("__d").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select("nct_id", "__d", F.coalesce(F.sum("__n").over(before), F.lit(0))
+                             .alias("__offset"))
+    within = Window.partitionBy("nct_id", "__d").orderBy("updated_at", "change_id") \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    islands = marked.join(offsets, ["nct_id", "__d"]).withColumn(
+        "__island", F.col("__offset") + F.sum("__start").over(within))
     intervals = islands.groupBy("nct_id", "__island").agg(
         F.min(F.struct("updated_at", "change_id", "overall_status")).alias("__first"),
         F.count(F.lit(1)).alias("versions"))
-    per_trial = Window.partitionBy("nct_id").orderBy("__island")
-    return intervals.select(
+    starts = intervals.select("nct_id", (F.col("__island") - 1).alias("__island"),
+                              F.col("__first.updated_at").alias("valid_to"))
+    return intervals.join(starts, ["nct_id", "__island"], "left").select(
         "nct_id", F.col("__first.updated_at").alias("valid_from"),
-        F.col("__first.overall_status").alias("overall_status"),
-        F.lead(F.col("__first.updated_at")).over(per_trial).alias("valid_to"),
+        F.col("__first.overall_status").alias("overall_status"), "valid_to",
         F.col("versions").cast("bigint").alias("versions"))
 
 

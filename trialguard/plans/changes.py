@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trialguard.operators import changes as ch
-from trialguard.session import output_dir
+from trialguard.session import cut_lineage, output_dir
 from trialguard.sources.registry import read_clean, table_path
 from trialguard.sources.snapshots import SnapshotTable
 from trialguard.streaming import feed
@@ -26,14 +26,20 @@ def _deduped(spark: SparkSession, root: str) -> DataFrame:
 
 
 def change_dedup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the change feed with one row per change and the repeated deliveries
-    set aside, as one table partitioned by ``delivery`` (kept / repeat), from a
-    single shuffle; returns the kept rows."""
+    """Write the change feed with one row per change (``changes``) and the
+    repeated deliveries set aside (``quarantine``); returns the kept rows.
+
+    Both tables come from one aggregate of copy counts, which is materialised
+    once; the quarantine rows are regenerated from the counts in chunks spread
+    over tasks.
+    """
     out = out or output_dir(spark, root, "change_dedup")
-    marked = ch.mark_repeats(_versions(spark, root))
-    marked.withColumn("delivery", F.when(F.col("is_repeat"), "repeat").otherwise("kept")) \
-        .drop("is_repeat").write.mode("overwrite").partitionBy("delivery").parquet(out)
-    return spark.read.parquet(out).filter(F.col("delivery") == "kept").drop("delivery")
+    counted = cut_lineage(ch.count_copies(_versions(spark, root)))
+    columns = [c for c in counted.columns if c != "copies"]
+    counted.select(*columns).write.mode("overwrite").parquet(f"{out}/changes")
+    ch.repeated_deliveries(counted).select(*columns).write.mode("overwrite") \
+        .parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/changes")
 
 
 def registry_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
