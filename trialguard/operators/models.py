@@ -27,10 +27,20 @@ def assemble(df: DataFrame, features=FEATURES) -> DataFrame:
                            handleInvalid="error").transform(df)
 
 
-def stable_layout(df: DataFrame) -> DataFrame:
+ROWS_PER_PARTITION = 100_000
+
+
+def stable_layout(df: DataFrame, rows: int | None = None) -> DataFrame:
     """Partition by a hash of nct_id and sort within partitions, so that
-    seeded per-partition sampling sees the same rows in the same order."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    seeded per-partition sampling sees the same rows in the same order.
+
+    The partition count follows the row count (one per ``ROWS_PER_PARTITION``
+    rows, at most ``spark.sql.shuffle.partitions``): iterative fits launch one
+    job per iteration, and tiny partitions only add scheduling time.
+    """
+    limit = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    rows = df.count() if rows is None else rows
+    parts = max(1, min(limit, -(-rows // ROWS_PER_PARTITION)))
     return df.repartition(parts, "nct_id").sortWithinPartitions("nct_id")
 
 
