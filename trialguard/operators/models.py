@@ -8,6 +8,8 @@ back to the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
@@ -87,6 +89,18 @@ def fit(name: str, train: DataFrame, features=FEATURES, seed: int = 42):
         data.unpersist()
 
 
+def fit_many(jobs: dict, parallelism: int = 4) -> dict:
+    """Run independent fits concurrently: ``jobs`` maps a key to a
+    zero-argument callable returning a model. Small fits leave most of the
+    cluster idle between their jobs, so running a few at once (as MLlib's
+    cross-validator does) shortens the wall time without changing any model."""
+    if parallelism <= 1 or len(jobs) <= 1:
+        return {k: job() for k, job in jobs.items()}
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(jobs))) as pool:
+        futures = {k: pool.submit(job) for k, job in jobs.items()}
+        return {k: f.result() for k, f in futures.items()}
+
+
 def class1_score(model, df: DataFrame, features=FEATURES) -> DataFrame:
     """``df`` with ``score``: the class-1 probability, or the signed margin for an SVM."""
     out = model.transform(assemble(df, features))

@@ -14,31 +14,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def quantile_bucket(df: DataFrame, key: str, buckets: int, accuracy: int = 10000) -> DataFrame:
+def quantile_bucket(df: DataFrame, key: str, buckets: int, accuracy: int = 10000,
+                    group: str | None = None) -> DataFrame:
     """Add ``__bucket``: the number of approximate ``key`` quantile cuts below
-    the row's key, so buckets are monotone in ``key`` and of similar size."""
+    the row's key (per ``group`` when given), so buckets are monotone in
+    ``key`` and of similar size. The cuts are one small row per group."""
     probs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
-    cuts = df.agg(F.percentile_approx(F.col(key).cast("double"), probs, accuracy).alias("__cuts"))
-    joined = df.crossJoin(F.broadcast(cuts))
+    cut = F.percentile_approx(F.col(key).cast("double"), probs, accuracy).alias("__cuts")
+    if group:
+        cuts = df.groupBy(group).agg(cut)
+        joined = df.join(F.broadcast(cuts), group)
+    else:
+        joined = df.crossJoin(F.broadcast(df.agg(cut)))
     bucket = F.size(F.filter(F.col("__cuts"), lambda c: c < F.col(key).cast("double")))
     return joined.withColumn("__bucket", bucket).drop("__cuts")
 
 
 def running_totals(df: DataFrame, key: str, values: list[str], descending: bool = True,
-                   buckets: int = 64) -> DataFrame:
+                   buckets: int = 64, group: str | None = None) -> DataFrame:
     """Add ``cum_<v>`` for each value column: the sum over rows at or before the
-    row in ``key`` order (descending by default). ``key`` must be unique in ``df``
-    (e.g. one row per distinct score)."""
-    b = quantile_bucket(df, key, buckets)
+    row in ``key`` order (descending by default), within ``group`` when given.
+    ``key`` must be unique (within a group), e.g. one row per distinct score."""
+    g = [group] if group else []
+    b = quantile_bucket(df, key, buckets, group=group)
     order_bucket = F.desc("__bucket") if descending else F.asc("__bucket")
     order_key = F.desc(key) if descending else F.asc(key)
-    totals = b.groupBy("__bucket").agg(*[F.sum(v).alias(f"__t_{v}") for v in values])
-    before = Window.orderBy(order_bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("__bucket", *[F.coalesce(F.sum(f"__t_{v}").over(before), F.lit(0))
-                                          .alias(f"__o_{v}") for v in values])
-    within = Window.partitionBy("__bucket").orderBy(order_key) \
+    totals = b.groupBy(*g, "__bucket").agg(*[F.sum(v).alias(f"__t_{v}") for v in values])
+    before = Window.partitionBy(*g).orderBy(order_bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*g, "__bucket", *[F.coalesce(F.sum(f"__t_{v}").over(before), F.lit(0))
+                                              .alias(f"__o_{v}") for v in values])
+    within = Window.partitionBy(*g, "__bucket").orderBy(order_key) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = b.join(F.broadcast(offsets), "__bucket")
+    out = b.join(F.broadcast(offsets), [*g, "__bucket"])
     return out.select(*df.columns, *[(F.col(f"__o_{v}") + F.sum(v).over(within)).alias(f"cum_{v}")
                                      for v in values])
 

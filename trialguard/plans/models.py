@@ -111,10 +111,9 @@ def weighted_ensemble_scores(train: DataFrame, test: DataFrame) -> tuple[DataFra
     inner = sa.stratified_split(train.drop("weight"), 0.2, SEED)
     fit_rows = sa.balanced_weights(inner.filter(F.col("split") == "train").drop("split"))
     valid = inner.filter(F.col("split") == "test").drop("split")
-    models, aucs = {}, {}
-    for name in mo.BASE_MODELS:
-        models[name] = mo.fit(name, fit_rows, seed=SEED)
-        aucs[name] = _auc(mo.score_rows(models[name], valid))
+    fit_rows = cut_lineage(fit_rows)
+    models = mo.fit_many({n: (lambda n=n: mo.fit(n, fit_rows, seed=SEED)) for n in mo.BASE_MODELS})
+    aucs = {n: _auc(mo.score_rows(models[n], valid)) for n in models}
     usable = {k: v for k, v in aucs.items() if v is not None}
     if usable:
         total = sum(usable.values())
@@ -131,12 +130,15 @@ def stacking_scores(train: DataFrame, test: DataFrame, folds: int = 5,
     """Out-of-fold base scores for every training row (each from a fit on the
     other folds), a logistic meta-model on them, and meta scores of the test
     rows from base models fitted on all training rows."""
-    folded = sa.stratified_folds(train.drop("weight"), folds, SEED)
+    folded = cut_lineage(sa.stratified_folds(train.drop("weight"), folds, SEED))
+    rests = {f: sa.balanced_weights(folded.filter(F.col("fold") != f).drop("fold"))
+             for f in range(folds)}
+    fitted = mo.fit_many({(f, n): (lambda f=f, n=n: mo.fit(n, rests[f], seed=SEED))
+                          for f in range(folds) for n in mo.BASE_MODELS})
     parts = []
     for f in range(folds):
-        rest = sa.balanced_weights(folded.filter(F.col("fold") != f).drop("fold"))
         held = folded.filter(F.col("fold") == f).drop("fold")
-        models = {n: mo.fit(n, rest, seed=SEED) for n in mo.BASE_MODELS}
+        models = {n: fitted[(f, n)] for n in mo.BASE_MODELS}
         parts.append(mo.base_scores(models, held))
     oof = parts[0]
     for p in parts[1:]:
@@ -144,7 +146,8 @@ def stacking_scores(train: DataFrame, test: DataFrame, folds: int = 5,
     oof = cut_lineage(oof)
     meta_train = sa.balanced_weights(oof)
     meta = mo.fit("logistic_regression", meta_train, features=list(mo.BASE_MODELS))
-    full_models = full_models or {n: mo.fit(n, train, seed=SEED) for n in mo.BASE_MODELS}
+    full_models = full_models or mo.fit_many(
+        {n: (lambda n=n: mo.fit(n, train, seed=SEED)) for n in mo.BASE_MODELS})
     test_base = mo.base_scores(full_models, test)
     scored = mo.score_rows(meta, test_base, features=list(mo.BASE_MODELS))
     return scored, full_models, meta
@@ -166,13 +169,16 @@ def cross_validation(spark: SparkSession, root: str, folds: int = 5) -> DataFram
     """Stratified five-fold cross-validated ROC AUC of the class-balanced logistic model."""
     labelled = common.labelled(spark, root).select("nct_id", "label", *FEATURES)
     folded = cut_lineage(sa.stratified_folds(labelled, folds, SEED))
-    rows = []
-    for f in range(folds):
+
+    def one_fold(f: int):
         parts = folded.withColumn("split", F.when(F.col("fold") == f, "test").otherwise("train"))
         train, test, _ = _prepared(parts.drop("fold"))
         scored = mo.score_rows(mo.fit("logistic_regression", train), test)
         r = me.roc_auc(scored).first()
-        rows.append((str(f), r["positives"] + r["negatives"], r["positives"], r["auc"]))
+        return (str(f), r["positives"] + r["negatives"], r["positives"], r["auc"])
+
+    done = mo.fit_many({f: (lambda f=f: one_fold(f)) for f in range(folds)})
+    rows = [done[f] for f in range(folds)]
     aucs = [r[3] for r in rows if r[3] is not None]
     rows.append(("mean", sum(r[1] for r in rows), sum(r[2] for r in rows),
                  sum(aucs) / len(aucs) if aucs else None))
@@ -274,7 +280,7 @@ def ensemble_training(spark: SparkSession, root: str, out: str | None = None) ->
     rank them on the test rows, save the scaler and the best model."""
     out = out or output_dir(spark, root, "ensemble_training")
     train, test, scaler = _prepared(_random_rows(spark, root))
-    fitted = {n: mo.fit(n, train, seed=SEED) for n in CANDIDATES}
+    fitted = mo.fit_many({n: (lambda n=n: mo.fit(n, train, seed=SEED)) for n in CANDIDATES})
     scored = {n: mo.score_rows(m, test) for n, m in fitted.items()}
     w_scored, w_models, weights = weighted_ensemble_scores(train, test)
     scored["weighted_ensemble"] = w_scored
