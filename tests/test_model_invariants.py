@@ -147,3 +147,31 @@ def test_refit_gives_the_same_scores(spark):
         second = mo.score_rows(mo.fit(name, df.repartition(3), feats), df, feats) \
             .orderBy("nct_id").collect()
         assert [r.score for r in first] == [r.score for r in second]
+
+
+def test_local_ridge_recovers_a_linear_surface():
+    import pandas as pd
+    from trialguard.operators.explain import ridge_per_trial
+    rng = np.random.default_rng(0)
+    d = rng.normal(size=(400, 3))
+    score = 0.2 + d @ np.array([0.5, -0.25, 0.0])
+    pdf = pd.DataFrame({"nct_id": "NCT0", "score": score, "proximity": 1.0,
+                        "d_a": d[:, 0], "d_b": d[:, 1], "d_c": d[:, 2]})
+    out = ridge_per_trial(["a", "b", "c"], alpha=1e-9)(pdf)
+    assert np.allclose(out["weight"].to_numpy(), [0.5, -0.25, 0.0], atol=1e-6)
+    assert abs(out["local_score"].iloc[0] - 0.2) < 1e-6
+
+
+def test_local_explanations_one_row_per_trial_and_feature(spark):
+    from trialguard.operators.explain import local_explanations
+    df = sa.balanced_weights(_labelled(spark, n=200))
+    feats = ["a", "b", "c"]
+    model = mo.fit("logistic_regression", df, feats)
+    rows = df.limit(5).select("nct_id", *feats)
+    out = local_explanations(model, rows, samples=40, features=feats).toPandas()
+    assert len(out) == 5 * 3
+    assert out["weight"].notna().all()
+    coefs = dict(mo.coefficients(model, feats))
+    # the local slope of a logistic model keeps the sign of its strongest coefficient
+    strongest = max(feats, key=lambda f: abs(coefs[f]))
+    assert (np.sign(out[out.feature == strongest]["weight"]) == np.sign(coefs[strongest])).all()

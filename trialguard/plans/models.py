@@ -237,6 +237,14 @@ def partial_dependence(spark: SparkSession, root: str) -> DataFrame:
     return ex.partial_dependence(model, test.select("nct_id", "label", *FEATURES))
 
 
+def local_explanations(spark: SparkSession, root: str, samples: int = 100) -> DataFrame:
+    """Local linear explanations of the logistic model for every high-risk test
+    trial (score above 0.5), one row per trial and feature."""
+    model, _, _, test = _linear_fit(spark, root)
+    risky = mo.class1_score(model, test).filter(F.col("score") > 0.5).select("nct_id", *FEATURES)
+    return ex.local_explanations(model, risky, samples=samples, seed=SEED)
+
+
 # --- study, leaderboard, dashboard, scoring ------------------------------------
 
 def _test_metrics(scored: DataFrame) -> dict:

@@ -62,7 +62,8 @@ def output_dir(spark: SparkSession, input_root: str, job: str) -> str:
             raise RuntimeError(
                 "no output folder: set spark.checkpoint.dir or trialguard.output.dir")
         base = ckpt.rstrip("/") + "/trialguard"
-    tag = hashlib.sha1(os.path.abspath(input_root).encode()).hexdigest()[:12]
+    key = input_root if "://" in input_root else os.path.abspath(input_root)
+    tag = hashlib.sha1(key.rstrip("/").encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/{tag}/{job}"
 
 
