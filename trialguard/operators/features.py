@@ -179,3 +179,17 @@ FROM labelled"""
 FEATURE_CONFORM_SQL = (f"WITH {FEATURES_CTE} SELECT nct_id, "
                        + ", ".join(f"CAST({n} AS DOUBLE) AS {n}" for n in FEATURES)
                        + " FROM features")
+
+# Label counts before and after the merge with the features (label_statistics).
+LABEL_STATISTICS_SQL = f"""WITH {FEATURES_CTE},
+m AS (SELECT s.*, CAST(coalesce(overall_status IN {_STOPPED_SQL} AND {sql_contains_any("lower(why_stopped)", SAFETY_20)}, false) AS INTEGER) AS label,
+             f.nct_id IS NOT NULL AS merged
+      FROM clean_studies s LEFT JOIN (SELECT DISTINCT nct_id FROM features) f USING (nct_id))
+SELECT count(*) AS studies, count(*) FILTER (WHERE label = 1) AS positives,
+       count(*) FILTER (WHERE label = 0) AS negatives,
+       CASE WHEN count(*) = 0 THEN NULL ELSE CAST(count(why_stopped) AS DOUBLE) * 100.0 / count(*) END AS reason_fill_pct,
+       count(*) FILTER (WHERE overall_status IN {_STOPPED_SQL}) AS stopped,
+       count(*) FILTER (WHERE merged) AS merged,
+       count(*) FILTER (WHERE merged AND label = 1) AS merged_positives,
+       count(*) FILTER (WHERE merged AND label = 0) AS merged_negatives
+FROM m"""

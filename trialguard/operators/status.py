@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trialguard.functions.text import contains_any, pct, sql_contains_any, sql_quote
 from trialguard.sources.registry import CLEAN_STUDIES_CTE
-from trialguard.vocab import LOW_RISK, SAFETY_11, STOP_REASONS, STOPPED
+from trialguard.vocab import LOW_RISK, SAFETY_11, SAFETY_20, STOP_REASONS, STOPPED
 
 
 def _in(col: str, values) -> F.Column:
@@ -311,3 +311,23 @@ SELECT total_trials, status_filled, distinct_statuses,
        stopped_with_reason,
        CASE WHEN high_tier = 0 THEN 0.0 ELSE CAST(stopped_with_reason AS DOUBLE) * 100.0 / high_tier END AS stopped_reason_pct
 FROM a"""
+
+
+# The safety label over the cleaned studies columns (as in the labels module).
+_LABEL_EXPR = (f"CAST(coalesce(overall_status IN ({_STOPPED_LIST}) AND "
+               f"{sql_contains_any('lower(why_stopped)', SAFETY_20)}, false) AS INTEGER)")
+
+
+def _stop_rate_sql(key_sql: str, name: str, where: str) -> str:
+    return f"""WITH {CLEAN_STUDIES_CTE}
+SELECT {key_sql} AS {name}, count(*) AS trials,
+       count(*) FILTER (WHERE overall_status IN ({_STOPPED_LIST})) AS stopped,
+       count(*) FILTER (WHERE {_LABEL_EXPR} = 1) AS safety_stops,
+       CAST(count(*) FILTER (WHERE overall_status IN ({_STOPPED_LIST})) AS DOUBLE) * 100.0 / count(*) AS stopped_pct,
+       CAST(count(*) FILTER (WHERE {_LABEL_EXPR} = 1) AS DOUBLE) * 100.0 / count(*) AS safety_pct
+FROM clean_studies {where} GROUP BY {key_sql}"""
+
+
+STOP_RATE_BY_YEAR_SQL = _stop_rate_sql("CAST(year(start_date) AS INTEGER)", "start_year",
+                                       "WHERE start_date IS NOT NULL")
+STOP_RATE_BY_PHASE_SQL = _stop_rate_sql("phase", "phase", "")
