@@ -52,16 +52,21 @@ def output_dir(spark: SparkSession, input_root: str, job: str) -> str:
     """Where a job writes its tables for the input folder ``input_root``.
 
     ``trialguard.output.dir`` wins; otherwise a folder under the shared
-    checkpoint folder. The input path is hashed into the name so that runs on
+    checkpoint folder, and without one under the session's warehouse
+    location. The input path is hashed into the name so that runs on
     different inputs never share tables.
     """
     base = spark.conf.get(OUTPUT_CONF, None)
     if not base:
         ckpt = checkpoint_dir(spark)
-        if not ckpt:
-            raise RuntimeError(
-                "no output folder: set spark.checkpoint.dir or trialguard.output.dir")
-        base = ckpt.rstrip("/") + "/trialguard"
+        if ckpt:
+            base = ckpt.rstrip("/") + "/trialguard"
+        else:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+            if not warehouse:
+                raise RuntimeError("no output folder: set spark.checkpoint.dir or "
+                                   "trialguard.output.dir")
+            base = warehouse.rstrip("/") + "/trialguard"
     key = input_root if "://" in input_root else os.path.abspath(input_root)
     tag = hashlib.sha1(key.rstrip("/").encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/{tag}/{job}"
