@@ -175,3 +175,18 @@ def test_local_explanations_one_row_per_trial_and_feature(spark):
     # the local slope of a logistic model keeps the sign of its strongest coefficient
     strongest = max(feats, key=lambda f: abs(coefs[f]))
     assert (np.sign(out[out.feature == strongest]["weight"]) == np.sign(coefs[strongest])).all()
+
+
+def test_nearest_neighbours_with_many_identical_rows(spark):
+    rng = random.Random(9)
+    pts = [(f"Q{i:04d}", rng.gauss(0, 1), rng.gauss(0, 1)) for i in range(60)]
+    pts += [(f"D{i:04d}", 0.5, 0.5) for i in range(40)]  # forty identical rows
+    pts += [("E0001", 0.5, 0.5000001)]
+    df = spark.createDataFrame(pts, "nct_id string, a double, b double")
+    got = {}
+    for r in sa.nearest_neighbours(df, 5, ["a", "b"]).collect():
+        got.setdefault(r.nct_id, []).append((r.rank, r.neighbour_id))
+    arr = {p[0]: np.array(p[1:]) for p in pts}
+    for pid, x in arr.items():
+        want = sorted((float(np.linalg.norm(x - y)), q) for q, y in arr.items() if q != pid)[:5]
+        assert [q for _, q in sorted(got[pid])] == [q for _, q in want]

@@ -100,3 +100,11 @@ def test_stored_rule_relabels_the_same(spark, small_dir):
     got = lab.apply_label_definition(studies, record).orderBy("nct_id").collect()
     want = lab.safety_label(studies).orderBy("nct_id").collect()
     assert got == want
+
+
+def test_csv_export_reads_back_every_value(spark, odd_dir):
+    from trialguard.plans import common, registry
+    got = registry.csv_export(spark, odd_dir)
+    want = common.trials(spark, odd_dir).select("nct_id", "why_stopped", "conditions_text", "criteria")
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
