@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import rows_of
@@ -68,3 +69,26 @@ def test_heavily_repeated_change_is_split_into_chunks(spark):
     extra = ch.repeated_deliveries(counted.select("change_id", "v", "copies"), chunk=4)
     got = {r.change_id: r["count"] for r in extra.groupBy("change_id").count().collect()}
     assert got == {1: 4, 3: 11}
+
+
+def test_streams_over_many_batches_match_the_batch_result(spark, odd_dir):
+    from trialguard.operators.labels import label_column
+    from trialguard.sources.registry import clean_strings
+    raw = spark.read.parquet(os.path.join(odd_dir, "study_versions.parquet"))
+    feed_dir = tempfile.mkdtemp(prefix="feed-many-") + "/versions"
+    out = tempfile.mkdtemp(prefix="stream-many-")
+    # four files in arrival order; each micro-batch takes one, so later files
+    # carry repeats of earlier changes and versions older than those kept
+    ranked = raw.withColumn("__q", F.ntile(4).over(Window.orderBy("received_at", "change_id")))
+    for q in range(1, 5):
+        ranked.filter(F.col("__q") == q).drop("__q").write.mode("append").parquet(feed_dir)
+    counts = feed.run_status_stream(spark, feed_dir, f"{out}/status", max_files_per_trigger=1)
+    alerts = feed.run_safety_alert_stream(spark, feed_dir, f"{out}/alerts",
+                                          max_files_per_trigger=1)
+    versions = clean_strings(raw)
+    want_counts = ch.status_counts(ch.latest_versions(ch.dedup_changes(versions)))
+    want_alerts = ch.safety_stop_alerts(versions, label_column())
+    assert rows_of(counts.toPandas()) == rows_of(want_counts.toPandas())
+    assert rows_of(alerts.toPandas()) == rows_of(want_alerts.toPandas())
+    batches = [p for p in os.listdir(f"{out}/status/status_counts") if p.startswith("snapshot=")]
+    assert len(batches) == 4

@@ -1,24 +1,52 @@
 """Structured Streaming jobs over the registry change feed.
 
-The feed is read as a file stream. Each micro-batch is folded into a keyed
-state table (one row per trial) with an order-independent merge: the latest
-version is a ``max`` and the first safety stop a ``min`` over structs ordered
-by (updated_at, change_id). Late messages therefore replace earlier results,
-repeated deliveries change nothing, and replaying a batch after a restart
-rewrites the same state snapshot, so the stream's checkpoint plus the
-snapshot table give exactly-once results.
+The feed is read as a file stream. Per-trial state lives in Spark's state
+store, keyed by ``nct_id`` and checkpointed with the stream's offsets, so a
+micro-batch reads and writes only the state of the trials it carries, and a
+restart resumes from the last committed batch.
+
+* Safety alerts are a built-in streaming aggregate: the ``min`` of a struct
+  ordered by (updated_at, change_id) per trial. It is combined partially on
+  every task before the shuffle, so a trial with very many versions never
+  gathers them in one task. In update mode each batch emits the alerts it
+  raised or replaced; they are written to a log partition named by the batch
+  number, so a replayed batch rewrites the same files.
+* Status counts need the status a trial leaves as well as the one it enters,
+  so the per-trial latest version is kept with ``applyInPandasWithState``,
+  which emits -1 for the old and +1 for the new status whenever a trial's
+  current status changes. Each batch adds its deltas to the small counts
+  table (one row per status), written as a numbered snapshot.
+
+Both merges are order-independent and ignore repeated deliveries: a late
+version only counts when it is later than the kept one (or, for alerts,
+earlier), and a copy equals what is kept.
 """
 
 from __future__ import annotations
 
+from typing import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from trialguard.operators import changes as ch
 from trialguard.operators.labels import label_column
 from trialguard.sources.registry import STUDY_VERSIONS_SCHEMA, clean_strings
 from trialguard.sources.snapshots import SnapshotTable
 
+LATEST_STATE = T.StructType([
+    T.StructField("updated_us", T.LongType()),
+    T.StructField("change_id", T.LongType()),
+    T.StructField("overall_status", T.StringType()),
+])
+STATUS_DELTA = T.StructType([
+    T.StructField("overall_status", T.StringType()),
+    T.StructField("delta", T.LongType()),
+])
+ALERT_COLUMNS = ("nct_id", "change_id", "updated_at", "overall_status", "why_stopped")
+
 
 def versions_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
                     ) -> DataFrame:
@@ -36,36 +64,80 @@ def versions_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return clean_strings(reader.parquet(path))
 
 
-def _run(stream: DataFrame, checkpoint: str, on_batch) -> None:
-    query = (stream.writeStream.foreachBatch(on_batch)
+def _run(stream: DataFrame, checkpoint: str, on_batch, mode: str) -> None:
+    query = (stream.writeStream.outputMode(mode).foreachBatch(on_batch)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def latest_status_deltas(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+                         ) -> Iterator[pd.DataFrame]:
+    """Fold one trial's new versions into its kept latest version; emit -1 for
+    the status it leaves and +1 for the status it enters when they differ."""
+    old = state.get if state.exists else None
+    best = old
+    for frame in frames:
+        if frame.empty:
+            continue
+        top = frame.sort_values(["updated_us", "change_id"]).iloc[-1]
+        cand = (int(top["updated_us"]), int(top["change_id"]), top["overall_status"])
+        if best is None or cand[:2] > tuple(best[:2]):
+            best = cand
+    if best is None or (old is not None and tuple(best[:2]) == tuple(old[:2])):
+        return
+    state.update(tuple(best))
+    old_status = None if old is None else old[2]
+    new_status = None if pd.isna(best[2]) else best[2]
+    if old is not None and old_status == new_status:
+        return
+    rows = [(new_status, 1)] if old is None else [(old_status, -1), (new_status, 1)]
+    yield pd.DataFrame(rows, columns=["overall_status", "delta"])
+
+
+def status_deltas(versions: DataFrame) -> DataFrame:
+    """The stream of (status, +1/-1) moves of trials between current statuses."""
+    keyed = versions.select("nct_id", F.unix_micros("updated_at").alias("updated_us"),
+                            "change_id", "overall_status")
+    return keyed.groupBy("nct_id").applyInPandasWithState(
+        latest_status_deltas, STATUS_DELTA, LATEST_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
 def run_status_stream(spark: SparkSession, feed_path: str, out: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep each trial's latest version from the feed and the trial count per
     current status; returns the status counts after all available input."""
-    state = SnapshotTable(spark, f"{out}/latest")
+    counts = SnapshotTable(spark, f"{out}/status_counts")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.select("nct_id", F.struct("updated_at", "change_id", "overall_status")
-                             .alias("v"))
-        prev = state.read_latest(before=batch_id)
+        moved = batch.groupBy("overall_status").agg(F.sum("delta").alias("trials"))
+        prev = counts.read_latest(before=batch_id)
         if prev is not None:
-            fresh = fresh.unionByName(prev.select("nct_id", "v"))
-        merged = fresh.groupBy("nct_id").agg(F.max("v").alias("v"))
-        path = state.write(batch_id, merged)
-        counts = ch.status_counts(batch.sparkSession.read.parquet(path)
-                                  .select("nct_id", F.col("v.overall_status").alias("overall_status")))
-        counts.coalesce(1).write.mode("overwrite").parquet(f"{out}/status_counts")
-
-    _run(versions_stream(spark, feed_path, max_files_per_trigger), f"{out}/checkpoint", on_batch)
-    latest = state.read_latest()
+            moved = moved.unionByName(prev)
+        merged = moved.groupBy("overall_status").agg(F.sum("trials").cast("bigint").alias("trials"))
+        counts.write(batch_id, merged.filter(F.col("trials") != 0).coalesce(1))
+
+    stream = status_deltas(versions_stream(spark, feed_path, max_files_per_trigger))
+    _run(stream, f"{out}/checkpoint", on_batch, "append")
+    latest = counts.read_latest()
     if latest is None:
         return spark.createDataFrame([], "overall_status string, trials bigint")
-    return ch.status_counts(latest.select("nct_id", F.col("v.overall_status").alias("overall_status")))
+    return latest
+
+
+def earliest_safety_stops(versions: DataFrame) -> DataFrame:
+    """Per trial, the earliest safety-stop version seen so far (a streaming aggregate)."""
+    hits = versions.filter(label_column() == 1)
+    return hits.groupBy("nct_id").agg(F.min(F.struct(
+        "updated_at", "change_id", "overall_status", "why_stopped")).alias("a"))
+
+
+def current_alerts(log: DataFrame) -> DataFrame:
+    """The alert table from the alert log: each trial's earliest logged alert."""
+    first = log.groupBy("nct_id").agg(
+        F.min(F.struct("updated_at", "change_id", "overall_status", "why_stopped")).alias("a"))
+    return first.select("nct_id", "a.change_id", "a.updated_at", "a.overall_status",
+                        "a.why_stopped")
 
 
 def run_safety_alert_stream(spark: SparkSession, feed_path: str, out: str,
@@ -73,23 +145,21 @@ def run_safety_alert_stream(spark: SparkSession, feed_path: str, out: str,
     """Raise one alert per trial at its earliest safety-stop version; an
     earlier-dated version arriving late replaces the alert. Returns the alert
     table after all available input."""
-    state = SnapshotTable(spark, f"{out}/alerts")
+    log_path = f"{out}/alert_log"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        hits = batch.filter(label_column() == 1).select(
-            "nct_id", F.struct("updated_at", "change_id", "overall_status", "why_stopped")
-            .alias("a"))
-        prev = state.read_latest(before=batch_id)
-        if prev is not None:
-            hits = hits.unionByName(prev.select("nct_id", "a"))
-        merged = hits.groupBy("nct_id").agg(F.min("a").alias("a"))
-        state.write(batch_id, merged)
-
-    _run(versions_stream(spark, feed_path, max_files_per_trigger), f"{out}/checkpoint", on_batch)
-    alerts = state.read_latest()
-    if alerts is None:
-        return spark.createDataFrame(
-            [], "nct_id string, change_id bigint, updated_at timestamp, overall_status string, "
-                "why_stopped string")
-    return alerts.select("nct_id", "a.change_id", "a.updated_at", "a.overall_status",
-                         "a.why_stopped")
+        raised = batch.select("nct_id", "a.change_id", "a.updated_at", "a.overall_status",
+                              "a.why_stopped")
+        raised.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id:010d}")
+
+    stream = earliest_safety_stops(versions_stream(spark, feed_path, max_files_per_trigger))
+    _run(stream, f"{out}/checkpoint", on_batch, "update")
+    schema = T.StructType([STUDY_VERSIONS_SCHEMA[c] for c in ALERT_COLUMNS])
+    if not _exists(spark, log_path):
+        return spark.createDataFrame([], schema)
+    return current_alerts(spark.read.schema(schema).parquet(log_path))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
