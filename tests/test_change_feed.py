@@ -92,3 +92,16 @@ def test_streams_over_many_batches_match_the_batch_result(spark, odd_dir):
     assert rows_of(alerts.toPandas()) == rows_of(want_alerts.toPandas())
     batches = [p for p in os.listdir(f"{out}/status/status_counts") if p.startswith("snapshot=")]
     assert len(batches) == 4
+
+
+def test_trials_split_into_chunks_give_the_same_history(spark, odd_dir):
+    versions = ch.dedup_changes(read_clean(spark, odd_dir, "study_versions"))
+    whole_moves = rows_of(ch.status_transitions(versions).toPandas())
+    whole_history = rows_of(ch.status_history(versions).toPandas())
+    for chunk_rows in (3,):
+        chunked, split = ch.version_chunks(versions, chunk_rows)
+        assert split
+        per_trial = chunked.groupBy("nct_id").agg(F.countDistinct("__c").alias("k"))
+        assert per_trial.filter(F.col("k") > 1).count() > 0
+        assert rows_of(ch.status_transitions(versions, chunk_rows).toPandas()) == whole_moves
+        assert rows_of(ch.status_history(versions, chunk_rows).toPandas()) == whole_history

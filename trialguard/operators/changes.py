@@ -1,15 +1,18 @@
 """The registry's change feed: deduplication, upserts, transitions, history
 and arrival delays.
 
-Every per-trial computation is keyed by ``nct_id`` (a trial has a handful of
-versions), so windows and aggregates partition on the trial and no group is
-ever large. The latest version of a trial is a ``max`` over a struct ordered
+Per-trial computations are keyed by ``nct_id``. Aggregates are combined on
+every task before the shuffle; ordered per-trial windows run per (trial,
+chunk), where only trials with very many versions are split into chunks, so
+no group is ever large. The latest version of a trial is a ``max`` over a struct ordered
 by (updated_at, change_id): it is order-independent, idempotent under repeated
 deliveries and partially aggregated on every task.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,37 +91,71 @@ def upsert_studies(stored: DataFrame, versions: DataFrame) -> DataFrame:
     return merged.select(*cols)
 
 
-def _day(ts: F.Column) -> F.Column:
-    return F.floor(F.unix_seconds(ts) / 86400).cast("long")
-
-
-def with_previous(versions: DataFrame, value: str = "overall_status") -> DataFrame:
-    """Each version with the previous version's ``value`` in its trial's
-    (updated_at, change_id) order: ``__has_prev`` and ``__prev``.
-
-    Windows run per (trial, UTC day), so a trial with very many versions is
-    spread over many tasks; the first version of a day takes the last version
-    of the trial's previous active day from a per-(trial, day) table, whose
-    per-trial window holds one row per active day.
+def version_chunks(versions: DataFrame, chunk_rows: int = 1_000_000
+                   ) -> tuple[DataFrame, bool]:
+    """Add ``__c``, a chunk number that follows each trial's (updated_at,
+    change_id) order, so per-trial windows can run per (trial, chunk).
+
+    Trials with at most ``chunk_rows`` versions (nearly all) are one chunk,
+    0. A small pre-pass (per-trial counts, combined on every task, summed to
+    one number) measures the versions of larger trials; when there are any,
+    those rows are range-partitioned on (nct_id, updated_at, change_id) into
+    one partition per ``chunk_rows`` rows. Spark samples the keys, so one
+    trial's versions spread over many ordered partitions whatever their
+    timestamps, and the partition number (from 1) is the chunk. Without
+    large trials the plan is the plain per-trial one. Returns the table and
+    whether any trial was split.
     """
-    v = versions.withColumn("__d", _day(F.col("updated_at")))
-    w = Window.partitionBy("nct_id", "__d").orderBy("updated_at", "change_id")
+    sizes = versions.groupBy("nct_id").agg(F.count(F.lit(1)).alias("__n"))
+    hot = sizes.filter(F.col("__n") > chunk_rows)
+    hot_rows = hot.agg(F.sum("__n")).first()[0]
+    if not hot_rows:
+        return versions.withColumn("__c", F.lit(0)), False
+    parts = max(2, math.ceil(hot_rows / chunk_rows))
+    ids = hot.select("nct_id")
+    cool = versions.join(ids, "nct_id", "left_anti").withColumn("__c", F.lit(0))
+    spread = versions.join(ids, "nct_id", "left_semi") \
+        .repartitionByRange(parts, "nct_id", "updated_at", "change_id") \
+        .withColumn("__c", F.spark_partition_id() + 1)
+    return cool.unionByName(spread), True
+
+
+def _steps(versions: DataFrame, value: str, chunk_rows: int) -> tuple[DataFrame, bool]:
+    v, split = version_chunks(versions, chunk_rows)
+    w = Window.partitionBy("nct_id", "__c").orderBy("updated_at", "change_id")
     inner = v.withColumn("__lag", F.lag(value).over(w)).withColumn("__pos", F.row_number().over(w))
-    last = v.groupBy("nct_id", "__d").agg(
+    if not split:
+        return inner.select(*versions.columns, "__c", "__pos",
+                            (F.col("__pos") > 1).alias("__has_prev"),
+                            F.col("__lag").alias("__prev")), False
+    last = v.groupBy("nct_id", "__c").agg(
         F.max(F.struct("updated_at", "change_id", F.col(value).alias("v"))).alias("__last"))
-    carry = last.select("nct_id", "__d", F.lag("__last").over(
-        Window.partitionBy("nct_id").orderBy("__d")).alias("__carry"))
-    out = inner.join(carry, ["nct_id", "__d"])
+    carry = last.select("nct_id", "__c", F.lag("__last").over(
+        Window.partitionBy("nct_id").orderBy("__c")).alias("__carry"))
+    out = inner.join(carry, ["nct_id", "__c"])
     first = F.col("__pos") == 1
     return out.select(
-        *versions.columns, "__d", "__pos",
+        *versions.columns, "__c", "__pos",
         (~first | F.col("__carry").isNotNull()).alias("__has_prev"),
-        F.when(first, F.col("__carry.v")).otherwise(F.col("__lag")).alias("__prev"))
+        F.when(first, F.col("__carry.v")).otherwise(F.col("__lag")).alias("__prev")), True
+
+
+def with_previous(versions: DataFrame, value: str = "overall_status",
+                  chunk_rows: int = 1_000_000) -> DataFrame:
+    """Each version with the previous version's ``value`` in its trial's
+    (updated_at, change_id) order: ``__has_prev`` and ``__prev``.
+
+    Windows run per (trial, chunk) (see ``version_chunks``), so a trial with
+    very many versions is spread over many tasks; the first version of a
+    chunk takes the last version of the trial's previous chunk from a
+    per-(trial, chunk) table, whose per-trial window holds one row per chunk.
+    """
+    return _steps(versions, value, chunk_rows)[0]
 
 
-def status_transitions(versions: DataFrame) -> DataFrame:
+def status_transitions(versions: DataFrame, chunk_rows: int = 1_000_000) -> DataFrame:
     """How often trials move from one status to another (null is a status of its own)."""
-    steps = with_previous(versions)
+    steps = with_previous(versions, chunk_rows=chunk_rows)
     moves = steps.filter(F.col("__has_prev") & ~F.col("__prev").eqNullSafe(F.col("overall_status")))
     per_trial = moves.groupBy(F.col("__prev").alias("from_status"),
                               F.col("overall_status").alias("to_status"), "nct_id").agg(
@@ -127,24 +164,29 @@ def status_transitions(versions: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("transitions"), F.count(F.lit(1)).alias("trials"))
 
 
-def status_history(versions: DataFrame) -> DataFrame:
+def status_history(versions: DataFrame, chunk_rows: int = 1_000_000) -> DataFrame:
     """Each trial's status history as validity intervals (gaps and islands).
 
-    Island numbers are per-day running counts of status changes plus the
-    changes of the trial's earlier days (offsets from the small per-day table);
-    each interval's end is the start of the next island, found by a join on
-    (trial, island number) rather than a window over the whole trial.
+    Island numbers are per-chunk running counts of status changes plus the
+    changes of the trial's earlier chunks (offsets from the small per-chunk
+    table); each interval's end is the start of the next island, found by a
+    join on (trial, island number) rather than a window over the whole trial.
     """
-    steps = with_previous(versions)
+    steps, split = _steps(versions, "overall_status", chunk_rows)
     start = (~F.col("__has_prev") | ~F.col("__prev").eqNullSafe(F.col("overall_status")))
     marked = steps.withColumn("__start", start.cast("long"))
-    per_day = marked.groupBy("nct_id", "__d").agg(F.sum("__start").alias("__n"))
-    before = Window.partitionBy("nct_id").orderBy("__d").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select("nct_id", "__d", F.coalesce(F.sum("__n").over(before), F.lit(0))
-                             .alias("__offset"))
-    within = Window.partitionBy("nct_id", "__d").orderBy("updated_at", "change_id") \
+    if split:
+        per_chunk = marked.groupBy("nct_id", "__c").agg(F.sum("__start").alias("__n"))
+        before = Window.partitionBy("nct_id").orderBy("__c") \
+            .rowsBetween(Window.unboundedPreceding, -1)
+        offsets = per_chunk.select("nct_id", "__c", F.coalesce(F.sum("__n").over(before),
+                                                               F.lit(0)).alias("__offset"))
+        marked = marked.join(offsets, ["nct_id", "__c"])
+    else:
+        marked = marked.withColumn("__offset", F.lit(0).cast("long"))
+    within = Window.partitionBy("nct_id", "__c").orderBy("updated_at", "change_id") \
         .rowsBetween(Window.unboundedPreceding, 0)
-    islands = marked.join(offsets, ["nct_id", "__d"]).withColumn(
+    islands = marked.withColumn(
         "__island", F.col("__offset") + F.sum("__start").over(within))
     intervals = islands.groupBy("nct_id", "__island").agg(
         F.min(F.struct("updated_at", "change_id", "overall_status")).alias("__first"),
