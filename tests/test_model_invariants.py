@@ -190,3 +190,41 @@ def test_nearest_neighbours_with_many_identical_rows(spark):
     for pid, x in arr.items():
         want = sorted((float(np.linalg.norm(x - y)), q) for q, y in arr.items() if q != pid)[:5]
         assert [q for _, q in sorted(got[pid])] == [q for _, q in want]
+
+
+def test_sampled_shap_values_are_exact_for_a_linear_model(spark):
+    from trialguard.operators.explain import feature_means, sampled_shap_values, shap_values
+    df = sa.balanced_weights(_labelled(spark, n=300))
+    feats = ["a", "b", "c"]
+    model = mo.fit("logistic_regression", df, feats)
+    rows = df.filter(F.col("nct_id") < "NCT00000040").select("nct_id", *feats)
+    got = sampled_shap_values(model, rows, feature_means(df, feats), permutations=3,
+                              features=feats).toPandas()
+    want = shap_values(dict(mo.coefficients(model, feats)), df, rows, feats).toPandas()
+    both = got.merge(want, on=["nct_id", "feature"], suffixes=("", "_exact"))
+    assert len(both) == len(want) == 40 * 3
+    assert np.allclose(both["contribution"], both["contribution_exact"], atol=1e-7)
+
+
+def test_sampled_shap_values_add_up_to_the_tree_models_score(spark):
+    from trialguard.operators.explain import feature_means, sampled_shap_values
+    df = sa.balanced_weights(_labelled(spark, n=300))
+    feats = ["a", "b", "c"]
+    model = mo.fit("random_forest", df, feats)
+    rows = df.filter(F.col("nct_id") < "NCT00000030").select("nct_id", "label", *feats)
+    means = feature_means(df, feats)
+    got = sampled_shap_values(model, rows, means, permutations=4, features=feats)
+    probs = sampled_shap_values(model, rows, means, permutations=4, features=feats,
+                                log_odds=False)
+    prob_totals = {r.nct_id: r.total for r in probs.groupBy("nct_id").agg(
+        F.sum("contribution").alias("total")).collect()}
+    totals = got.groupBy("nct_id").agg(F.sum("contribution").alias("total")).toPandas()
+    background = means.select(*[F.col(f"__m_{f}").alias(f) for f in feats]) \
+        .withColumn("nct_id", F.lit("mean")).withColumn("label", F.lit(0))
+    scores = mo.class1_score(model, rows.unionByName(background), feats).toPandas()
+    clipped = {r.nct_id: min(max(r.score, 1e-15), 1 - 1e-15) for r in scores.itertuples()}
+    logit = {k: math.log(p / (1 - p)) for k, p in clipped.items()}
+    assert len(totals) == 30
+    for r in totals.itertuples():
+        assert abs(r.total - (logit[r.nct_id] - logit["mean"])) < 1e-9
+        assert abs(prob_totals[r.nct_id] - (clipped[r.nct_id] - clipped["mean"])) < 1e-12

@@ -237,6 +237,15 @@ def partial_dependence(spark: SparkSession, root: str) -> DataFrame:
     return ex.partial_dependence(model, test.select("nct_id", "label", *FEATURES))
 
 
+def sampled_shap_values(spark: SparkSession, root: str, permutations: int = 10) -> DataFrame:
+    """Per test row and feature, the random forest's sampled Shapley
+    contribution to its class-1 probability against the training means."""
+    train, test, _ = _prepared(_time_rows(spark, root))
+    model = mo.fit("random_forest", train, seed=SEED)
+    return ex.sampled_shap_values(model, test, ex.feature_means(train), permutations, SEED,
+                                  log_odds=False)
+
+
 def local_explanations(spark: SparkSession, root: str, samples: int = 100) -> DataFrame:
     """Local linear explanations of the logistic model for every high-risk test
     trial (score above 0.5), one row per trial and feature."""
@@ -347,17 +356,20 @@ def bundle_scores(bundle: dict, features: DataFrame) -> DataFrame:
 
 
 def _bundle_importance(bundle: dict, spark: SparkSession, root: str) -> DataFrame:
-    """Importance of the stored model: linear contributions of its logistic member
-    when it has one, else the member's own importances."""
+    """Importance of the stored model over the labelled trials: mean absolute
+    linear contributions of its logistic member when it has one, else the
+    mean absolute sampled Shapley contributions of its single model to its
+    score (class-1 probability, or an SVM's margin). The stored scaler was fitted on the training rows, whose standardized means
+    are 0, so the background is the zero vector."""
     models = bundle["models"]
     labelled = common.labelled(spark, root).select("nct_id", "label", *FEATURES)
     z = sa.apply_scaler(labelled, bundle["scaler"])
     if "logistic_regression" in models:
         coefs = dict(mo.coefficients(models["logistic_regression"]))
-        # the stored scaler was fitted on the training rows, whose standardized means are 0
         return ex.shap_importance(coefs, None, z, means={f: 0.0 for f in FEATURES})
     (name, model), = list(models.items())[:1]
-    return spark.createDataFrame(mo.importances(model), "feature string, importance double")
+    zeros = spark.range(1).select(*[F.lit(0.0).alias(f"__m_{f}") for f in FEATURES])
+    return ex.sampled_shap_importance(model, z, zeros, seed=SEED, log_odds=False)
 
 
 def model_dashboard(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
