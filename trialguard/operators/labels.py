@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trialguard.functions.frames import with_scalars
 from trialguard.functions.text import contains_any, pct, plain_words, sql_contains_any, sql_quote
 from trialguard.operators.status import stopped_by_reason
 from trialguard.sources.registry import CLEAN_STUDIES_CTE
@@ -82,7 +83,7 @@ def safety_word_discovery(studies: DataFrame, seeds=SAFETY_SEEDS, pool: int = 20
     best = kept.orderBy(F.desc("count"), F.asc("word")).limit(k)
     reasons = stopped_by_reason(studies).filter("has_reason").agg(
         F.count(F.lit(1)).alias("__reasons"))
-    ranked = best.crossJoin(reasons)
+    ranked = with_scalars(best, reasons)
     rank = F.row_number().over(Window.orderBy(F.desc("count"), F.asc("word")))
     return ranked.select("word", "count", pct(F.col("count"), F.col("__reasons")).alias("pct"),
                          rank.alias("rank"))

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialguard.functions.frames import ColRef, stack_rows
+from trialguard.functions.frames import ColRef, stack_rows, with_scalars
 from trialguard.operators.ranking import quantile_bucket, running_totals
 
 STAND_IN = {"intercept": -1.5, "high_risk_term_count": 0.7, "criteria_total_len": 0.005,
@@ -96,7 +96,7 @@ def score_counts(scored: DataFrame, weight: str | None = None) -> DataFrame:
 def _with_totals(counts: DataFrame) -> DataFrame:
     totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     cum = running_totals(counts, "score", ["pos", "neg"], descending=True)
-    return cum.crossJoin(F.broadcast(totals))
+    return with_scalars(cum, totals)
 
 
 def roc_auc(scored: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def roc_auc(scored: DataFrame) -> DataFrame:
     agg = cum.agg(F.sum(term).alias("__u"), F.first("P").alias("P"), F.first("N").alias("N"))
     totals = scored.agg(F.count_if(F.col("label") == 1).alias("positives"),
                         F.count_if(F.col("label") == 0).alias("negatives"))
-    out = totals.crossJoin(agg)
+    out = with_scalars(totals, agg)
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("__u") / (F.col("positives").cast("double") * F.col("negatives")))
     return out.select(auc.alias("auc"), "positives", "negatives")
@@ -119,7 +119,7 @@ def pr_auc(scored: DataFrame) -> DataFrame:
     cum = _with_totals(score_counts(scored))
     precision = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
     ap = cum.agg(F.sum(F.col("pos") * precision).alias("__s"), F.first("P").alias("P"))
-    full = scored.agg(F.count_if(F.col("label") == 1).alias("__p")).crossJoin(ap)
+    full = with_scalars(scored.agg(F.count_if(F.col("label") == 1).alias("__p")), ap)
     return full.select(F.when(F.col("__p") > 0, F.col("__s") / F.col("__p"))
                        .alias("average_precision"))
 
@@ -193,7 +193,7 @@ def auc_interval(scored: DataFrame, replicates: int = 200, seed: int = 42, level
         (F.col("u") / (F.col("P") * F.col("N"))).alias("a"))
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
     bounds = valid.agg(F.percentile(F.col("a"), F.array(F.lit(lo), F.lit(hi))).alias("q"))
-    return exact.crossJoin(bounds).select(
+    return with_scalars(exact, bounds).select(
         "auc", F.col("q")[0].alias("auc_low"), F.col("q")[1].alias("auc_high"))
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialguard.functions.frames import with_scalars
+
 
 def quantile_bucket(df: DataFrame, key: str, buckets: int, accuracy: int = 10000,
                     group: str | None = None) -> DataFrame:
@@ -25,7 +27,7 @@ def quantile_bucket(df: DataFrame, key: str, buckets: int, accuracy: int = 10000
         cuts = df.groupBy(group).agg(cut)
         joined = df.join(F.broadcast(cuts), group)
     else:
-        joined = df.crossJoin(F.broadcast(df.agg(cut)))
+        joined = with_scalars(df, df.agg(cut))
     bucket = F.size(F.filter(F.col("__cuts"), lambda c: c < F.col(key).cast("double")))
     return joined.withColumn("__bucket", bucket).drop("__cuts")
 

@@ -14,6 +14,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialguard.functions.frames import with_scalars
 from trialguard.operators.ranking import hash_key, quantile_bucket, rank_within
 from trialguard.vocab import FEATURES
 
@@ -68,7 +69,7 @@ def fit_scaler(train: DataFrame, features=FEATURES) -> DataFrame:
 
 def apply_scaler(df: DataFrame, scaler: DataFrame, features=FEATURES) -> DataFrame:
     """Replace each feature with its z-score under ``scaler`` (a one-row table)."""
-    joined = df.crossJoin(F.broadcast(scaler))
+    joined = with_scalars(df, scaler)
     keep = [c for c in df.columns if c not in features]
     zs = [((F.col(f).cast("double") - F.col(f"mean_{f}")) / F.col(f"std_{f}")).alias(f)
           for f in features]
@@ -85,7 +86,7 @@ def balanced_weights(train: DataFrame) -> DataFrame:
     """``weight`` = n / (2 x rows of the same label); each class sums to n / 2."""
     counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("__n"))
     total = counts.agg(F.sum("__n").alias("__total"))
-    w = counts.crossJoin(total).select(
+    w = with_scalars(counts, total).select(
         "label", (F.col("__total") / (F.lit(2.0) * F.col("__n"))).alias("weight"))
     return train.join(F.broadcast(w), "label").select(*train.columns, "weight")
 
@@ -205,8 +206,8 @@ def smote(train: DataFrame, k: int = 5, ratio: float = 1.0, seed: int = 42,
     counts = train.agg(F.count_if(F.col("label") == 1).alias("__pos"),
                        F.count_if(F.col("label") == 0).alias("__neg"))
     wanted = F.floor(F.lit(ratio) * (F.col("__neg") - F.col("__pos"))).cast("long")
-    ranked = rank_within(pos, "label", hash_key(seed, "nct_id"), "nct_id").crossJoin(
-        F.broadcast(counts.select(wanted.alias("__want"), "__pos")))
+    ranked = with_scalars(rank_within(pos, "label", hash_key(seed, "nct_id"), "nct_id"),
+                          counts.select(wanted.alias("__want"), "__pos"))
     share = (F.floor(F.col("__want") / F.col("__pos"))
              + F.when(F.col("__rank") < F.col("__want") % F.col("__pos"), 1).otherwise(0))
     copies = ranked.withColumn("__share", share.cast("long")).filter(F.col("__share") > 0).select(

@@ -15,7 +15,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialguard.functions.frames import ColRef, stack_rows
+from trialguard.functions.frames import ColRef, stack_rows, with_scalars
 from trialguard.functions.text import (contains_any, lowered, pct, sql_contains_any,
                                        sql_quote, whitespace_tokens)
 from trialguard.sources.registry import (CLEAN_CONDITIONS_CTE, CLEAN_ELIGIBILITIES_CTE,
@@ -134,7 +134,7 @@ def top_condition_words(trials: DataFrame, k: int = 50) -> DataFrame:
     top = counts.orderBy(F.desc("count"), F.asc("word")).limit(k)
     # The total comes from the same word-count exchange, which Spark reuses.
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"))
-    ranked = top.crossJoin(total)
+    ranked = with_scalars(top, total)
     rank = F.row_number().over(Window.orderBy(F.desc("count"), F.asc("word")))
     return ranked.select("word", "count", pct(F.col("count"), F.col("tokens")).alias("pct"),
                          rank.alias("rank"))

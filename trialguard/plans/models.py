@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialguard.functions.frames import with_scalars
 from trialguard.operators import explain as ex
 from trialguard.operators import features as fe
 from trialguard.operators import metrics as me
@@ -389,10 +390,10 @@ def model_dashboard(spark: SparkSession, root: str, out: str | None = None) -> D
     pr.feature_distributions(features).coalesce(1).write.mode("overwrite") \
         .parquet(f"{out}/distributions")
     top = ranked.filter(F.col("rank") == 1).select(F.col("feature").alias("top_feature"))
-    metrics = me.classification_metrics(scored).crossJoin(
-        me.roc_auc(scored).select("auc", F.col("positives").alias("test_positives"),
-                                  (F.col("positives") + F.col("negatives")).alias("test_rows")))
-    return metrics.crossJoin(top).select(
+    auc = me.roc_auc(scored).select("auc", F.col("positives").alias("test_positives"),
+                                    (F.col("positives") + F.col("negatives")).alias("test_rows"))
+    metrics = with_scalars(me.classification_metrics(scored), auc)
+    return with_scalars(metrics, top).select(
         F.lit(bundle["name"]).alias("model"), F.lit(len(FEATURES)).cast("int").alias("feature_count"),
         "test_rows", "test_positives", "top_feature", "accuracy", "precision", "recall", "f1", "auc")
 
