@@ -21,7 +21,9 @@ def build_session(master: str | None = None, app_name: str = "trialguard",
     """A session with the settings these jobs are tuned for.
 
     AQE re-plans joins and coalesces shuffle partitions at run time, and its
-    skew-join handling splits oversized partitions of hot keys.
+    skew-join handling splits oversized partitions of hot keys. Stream state
+    (one entry per trial) is kept in RocksDB, off the JVM heap, and only
+    changed entries are checkpointed with each micro-batch.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -32,6 +34,9 @@ def build_session(master: str | None = None, app_name: str = "trialguard",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.enabled": "false",
     }
     conf.update(extra or {})

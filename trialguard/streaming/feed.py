@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,24 +76,25 @@ def latest_status_deltas(key: tuple, frames: Iterator[pd.DataFrame], state: Grou
                          ) -> Iterator[pd.DataFrame]:
     """Fold one trial's new versions into its kept latest version; emit -1 for
     the status it leaves and +1 for the status it enters when they differ."""
-    old = state.get if state.exists else None
+    old = tuple(state.get) if state.exists else None
     best = old
     for frame in frames:
         if frame.empty:
             continue
-        top = frame.sort_values(["updated_us", "change_id"]).iloc[-1]
-        cand = (int(top["updated_us"]), int(top["change_id"]), top["overall_status"])
-        if best is None or cand[:2] > tuple(best[:2]):
+        u = frame["updated_us"].to_numpy()
+        c = frame["change_id"].to_numpy()
+        i = np.lexsort((c, u))[-1]
+        cand = (int(u[i]), int(c[i]), frame["overall_status"].iat[i])
+        if best is None or cand[:2] > best[:2]:
             best = cand
-    if best is None or (old is not None and tuple(best[:2]) == tuple(old[:2])):
+    if best is None or best[:2] == (old[:2] if old else None):
         return
-    state.update(tuple(best))
-    old_status = None if old is None else old[2]
     new_status = None if pd.isna(best[2]) else best[2]
-    if old is not None and old_status == new_status:
-        return
-    rows = [(new_status, 1)] if old is None else [(old_status, -1), (new_status, 1)]
-    yield pd.DataFrame(rows, columns=["overall_status", "delta"])
+    state.update((best[0], best[1], new_status))
+    if old is None:
+        yield pd.DataFrame({"overall_status": [new_status], "delta": [1]})
+    elif old[2] != new_status:
+        yield pd.DataFrame({"overall_status": [old[2], new_status], "delta": [-1, 1]})
 
 
 def status_deltas(versions: DataFrame) -> DataFrame:
