@@ -31,8 +31,9 @@ def label_balance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_correlation(spark: SparkSession, root: str) -> DataFrame:
-    """Pearson correlation of every ordered pair of features."""
-    return pr.feature_correlation(cut_lineage(common.features(spark, root)))
+    """Pearson correlation of every ordered pair of features. One aggregate
+    reads the features once, so they are not materialised first."""
+    return pr.feature_correlation(common.features(spark, root))
 
 
 def feature_distributions(spark: SparkSession, root: str) -> DataFrame:
