@@ -125,9 +125,24 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return conform(raw, SCHEMAS[name], REQUIRED.get(name, ()))
 
 
-def read_clean(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a registry table from ``root`` with null spellings turned into nulls."""
-    return clean_strings(read_table(spark, table_path(root, name), name))
+def read_clean(spark: SparkSession, root: str, name: str,
+               keep: dict[str, tuple] | None = None) -> DataFrame:
+    """Read a registry table from ``root`` with null spellings turned into nulls.
+
+    ``keep`` maps columns to the values a job needs, e.g. the stopped status
+    codes. Those rows are selected on the stored values, before the cleanup,
+    so the predicate reaches the Parquet scan (a filter on a cleaned column
+    cannot be pushed through its null-spelling expression). The values must
+    not be null spellings; then the rows are the same as when filtering after
+    the cleanup.
+    """
+    table = read_table(spark, table_path(root, name), name)
+    for column, values in (keep or {}).items():
+        clash = set(values) & set(NULL_SPELLINGS)
+        if clash:
+            raise ValueError(f"{sorted(clash)} are null spellings and cannot be kept in {column}")
+        table = table.filter(F.col(column).isin(list(values)))
+    return clean_strings(table)
 
 
 def ingest(spark: SparkSession, root: str, out: str,
