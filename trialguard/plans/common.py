@@ -13,12 +13,18 @@ from trialguard.operators import features as fe
 from trialguard.operators import labels as lab
 from trialguard.operators import trials as tr
 from trialguard.sources.registry import read_clean
+from trialguard.vocab import STOPPED
 
 
 def studies(spark: SparkSession, root: str) -> DataFrame:
     return read_clean(spark, root, "studies")
 
 
+def stopped_studies(spark: SparkSession, root: str) -> DataFrame:
+    """Only the studies with a stopped status, selected in the scan."""
+    return read_clean(spark, root, "studies", keep={"overall_status": STOPPED})
+
+
 def trials(spark: SparkSession, root: str) -> DataFrame:
     """The trials table: one row per trial with conditions text and criteria."""
     return tr.assemble_trials(read_clean(spark, root, "studies"),

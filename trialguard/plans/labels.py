@@ -17,22 +17,22 @@ def safety_label(spark: SparkSession, root: str) -> DataFrame:
 
 def reason_word_counts(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of plain lowercase words in stop reasons."""
-    return lab.reason_word_counts(common.studies(spark, root))
+    return lab.reason_word_counts(common.stopped_studies(spark, root))
 
 
 def keyword_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Coverage of stop reasons by the 20- and 37-keyword sets."""
-    return lab.keyword_coverage(common.studies(spark, root))
+    return lab.keyword_coverage(common.stopped_studies(spark, root))
 
 
 def safety_word_discovery(spark: SparkSession, root: str) -> DataFrame:
     """Frequent safety seed words among stop reasons."""
-    return lab.safety_word_discovery(common.studies(spark, root))
+    return lab.safety_word_discovery(common.stopped_studies(spark, root))
 
 
 def reason_heavy_hitters_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate most frequent stop-reason words, bounded error."""
-    return lab.reason_heavy_hitters(common.studies(spark, root))
+    return lab.reason_heavy_hitters(common.stopped_studies(spark, root))
 
 
 def label_statistics(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +44,7 @@ def label_feasibility_report(spark: SparkSession, root: str, out: str | None = N
     """Compare the 20- and 37-keyword schemes; writes the discovered safety words
     (top 20) and the missing-reason status mix."""
     out = out or output_dir(spark, root, "label_feasibility_report")
-    studies = common.studies(spark, root)
+    studies = common.stopped_studies(spark, root)
     lab.safety_word_discovery(studies, k=20).coalesce(1).write.mode("overwrite") \
         .parquet(f"{out}/safety_word_discovery")
     st.missing_reason_by_status(studies).coalesce(1).write.mode("overwrite") \

@@ -10,33 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialguard.operators import labels as lab
 from trialguard.operators import status as st
+from trialguard.plans import common
 from trialguard.session import output_dir
 from trialguard.sources.registry import read_clean
-from trialguard.vocab import STOPPED
 
 
 def _studies(spark: SparkSession, root: str) -> DataFrame:
     return read_clean(spark, root, "studies")
 
 
-def _stopped_studies(spark: SparkSession, root: str) -> DataFrame:
-    """Only the studies with a stopped status, selected in the scan."""
-    return read_clean(spark, root, "studies", keep={"overall_status": STOPPED})
-
-
 def stopped_trials(spark: SparkSession, root: str) -> DataFrame:
     """Trials whose status is one of the stopped codes."""
-    return st.stopped_trials(_stopped_studies(spark, root))
+    return st.stopped_trials(common.stopped_studies(spark, root))
 
 
 def stopped_by_reason(spark: SparkSession, root: str) -> DataFrame:
     """Stopped trials, flagged by whether a stop reason is given."""
-    return st.stopped_by_reason(_stopped_studies(spark, root))
+    return st.stopped_by_reason(common.stopped_studies(spark, root))
 
 
 def safety_stops(spark: SparkSession, root: str) -> DataFrame:
     """Stopped trials whose reason names one of the core safety keywords."""
-    return st.safety_stops(_stopped_studies(spark, root))
+    return st.safety_stops(common.stopped_studies(spark, root))
 
 
 def risk_tier(spark: SparkSession, root: str) -> DataFrame:
@@ -61,32 +56,32 @@ def risk_tier_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def stopped_status_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Status mix among stopped trials."""
-    return st.stopped_status_distribution(_stopped_studies(spark, root))
+    return st.stopped_status_distribution(common.stopped_studies(spark, root))
 
 
 def reason_completeness(spark: SparkSession, root: str) -> DataFrame:
     """How many stopped trials give a reason."""
-    return st.reason_completeness(_stopped_studies(spark, root))
+    return st.reason_completeness(common.stopped_studies(spark, root))
 
 
 def missing_reason_by_status(spark: SparkSession, root: str) -> DataFrame:
     """Status mix among stopped trials without a reason."""
-    return st.missing_reason_by_status(_stopped_studies(spark, root))
+    return st.missing_reason_by_status(common.stopped_studies(spark, root))
 
 
 def stop_reason_categories(spark: SparkSession, root: str) -> DataFrame:
     """Share of stopped trials with a reason in each stop-reason category."""
-    return st.stop_reason_categories(_stopped_studies(spark, root))
+    return st.stop_reason_categories(common.stopped_studies(spark, root))
 
 
 def stop_reason_examples(spark: SparkSession, root: str) -> DataFrame:
     """The first ten stopped trials with a reason, by registry number."""
-    return st.stop_reason_examples(_stopped_studies(spark, root))
+    return st.stop_reason_examples(common.stopped_studies(spark, root))
 
 
 def safety_stop_examples(spark: SparkSession, root: str) -> DataFrame:
     """The first five safety stops, by registry number."""
-    return st.safety_stop_examples(_stopped_studies(spark, root))
+    return st.safety_stop_examples(common.stopped_studies(spark, root))
 
 
 def stop_rate_by_year(spark: SparkSession, root: str) -> DataFrame:
