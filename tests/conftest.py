@@ -42,7 +42,8 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
+    if not (session.conf.get("spark.checkpoint.dir", None)
+            or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(scratch + "/checkpoint")
     session.conf.set("trialguard.output.dir", scratch + "/out")
     yield session
