@@ -71,11 +71,28 @@ def upsert_studies(stored: DataFrame, versions: DataFrame) -> DataFrame:
     trial takes its latest version unless the row already holds a later one,
     so applying a feed twice, or in pieces in any order, gives one table.
     Trials only in the feed are inserted with nulls in the other columns.
+
+    The stored table is joined to the latest versions with a left join, and
+    the feed-only trials are found among the latest versions by their keys:
+    the stored rows are never the side that has to move, so when the feed is
+    small AQE broadcasts it and the stored table is read in place (a full
+    outer join would shuffle the whole table on every run).
     """
-    latest = latest_versions(versions).select(
+    return upsert_latest(stored, latest_versions(versions))
+
+
+def upsert_latest(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """``upsert_studies`` from the feed's latest versions (``latest_versions``),
+    which it reads three times: materialise them first when the feed is large."""
+    latest = latest.select(
         "nct_id", F.struct("updated_at", "change_id").alias("__v"),
         *[F.col(c).alias(f"__{c}") for c in VERSION_FIELDS], F.col("updated_at").alias("__u"))
-    merged = stored.join(latest, "nct_id", "full_outer")
+    updated = stored.join(latest, "nct_id", "left")
+    known = stored.select("nct_id").join(latest.select("nct_id"), "nct_id", "left_semi")
+    fresh = latest.join(known, "nct_id", "left_anti")
+    blank = [F.lit(None).cast(stored.schema[c].dataType).alias(c)
+             for c in stored.columns if c != "nct_id"]
+    merged = updated.unionByName(fresh.select("nct_id", *blank, *latest.columns[1:]))
     take = F.col("__v").isNotNull() & (F.col("applied").isNull() | (F.col("__v") > F.col("applied")))
     cols = []
     for f in STUDIES_SCHEMA.fields:

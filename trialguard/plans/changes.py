@@ -54,7 +54,8 @@ def registry_upsert(spark: SparkSession, root: str, out: str | None = None) -> D
         version = 0
     else:
         stored = table.read(version)
-    merged = ch.upsert_studies(stored, _deduped(spark, root))
+    latest = cut_lineage(ch.latest_versions(_deduped(spark, root)))
+    merged = ch.upsert_latest(stored, latest)
     path = table.write(version + 1, merged)
     return spark.read.parquet(path).drop("applied")
 
