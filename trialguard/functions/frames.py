@@ -45,9 +45,10 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """``df`` with the columns of ``one_row``, a table of exactly one row (a
     global aggregate or a parameter row).
 
-    Each value is a scalar subquery: Spark computes the row once, merges the
-    subqueries over the same aggregate, and uses the values as constants in
-    ``df``'s stages, so no join is planned and ``df`` is not moved. A second
-    row is an error rather than a multiplication of ``df``.
+    The row is one scalar subquery (a struct of its columns): Spark computes
+    it once and uses its fields as constants in ``df``'s stages, so no join
+    is planned and ``df`` is not moved. A second row is an error rather than
+    a multiplication of ``df``.
     """
-    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
+    row = one_row.select(F.struct(*one_row.columns).alias("__row")).scalar()
+    return df.select("*", *[row.getField(c).alias(c) for c in one_row.columns])

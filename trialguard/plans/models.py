@@ -44,9 +44,13 @@ def _random_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _prepared(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(weighted standardized training rows, standardized test rows, scaler)."""
-    scaler = cut_lineage(sa.fit_scaler(rows.filter(F.col("split") == "train")))
-    z = cut_lineage(sa.apply_scaler(rows.select("nct_id", "label", "split", *FEATURES), scaler))
+    """(weighted standardized training rows, standardized test rows, scaler).
+
+    The labelled rows are materialised once; the scaler (one row) is fitted on
+    that copy, and the standardized rows are a projection of it."""
+    kept = cut_lineage(rows.select("nct_id", "label", "split", *FEATURES))
+    scaler = cut_lineage(sa.fit_scaler(kept.filter(F.col("split") == "train")))
+    z = sa.apply_scaler(kept, scaler)
     train = sa.balanced_weights(z.filter(F.col("split") == "train"))
     test = z.filter(F.col("split") == "test")
     return train, test, scaler
