@@ -105,3 +105,25 @@ def test_trials_split_into_chunks_give_the_same_history(spark, odd_dir):
         assert per_trial.filter(F.col("k") > 1).count() > 0
         assert rows_of(ch.status_transitions(versions, chunk_rows).toPandas()) == whole_moves
         assert rows_of(ch.status_history(versions, chunk_rows).toPandas()) == whole_history
+
+
+def test_partition_combine_keeps_each_trials_latest_version():
+    import random
+
+    import pandas as pd
+    rng = random.Random(5)
+    rows = [("HOT", rng.randint(0, 50), i, rng.choice(["A", "B", None])) for i in range(3000)]
+    rows += [(f"T{i % 40}", rng.randint(0, 50), 10_000 + i, rng.choice(["A", None]))
+             for i in range(400)]
+    frame = pd.DataFrame(rows, columns=["nct_id", "updated_us", "change_id", "overall_status"])
+    batches = [frame.iloc[i:i + 97] for i in range(0, len(frame), 97)]
+    got = pd.concat(list(feed.latest_in_partition(iter(batches), flush_rows=50)))
+    want = {}
+    for r in rows:
+        if r[0] not in want or (r[1], r[2]) > (want[r[0]][1], want[r[0]][2]):
+            want[r[0]] = r
+    assert len(got) == len(want)
+    for r in got.itertuples(index=False):
+        w = want[r.nct_id]
+        assert (r.updated_us, r.change_id) == (w[1], w[2])
+        assert (r.overall_status if isinstance(r.overall_status, str) else None) == w[3]

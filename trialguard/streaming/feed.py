@@ -13,6 +13,7 @@ restart resumes from the last committed batch.
   number, so a replayed batch rewrites the same files.
 * Status counts need the status a trial leaves as well as the one it enters,
   so the per-trial latest version is kept with ``applyInPandasWithState``,
+  after each input partition has kept only every trial's latest version,
   which emits -1 for the old and +1 for the new status whenever a trial's
   current status changes. Each batch adds its deltas to the small counts
   table (one row per status), written as a numbered snapshot.
@@ -97,11 +98,41 @@ def latest_status_deltas(key: tuple, frames: Iterator[pd.DataFrame], state: Grou
         yield pd.DataFrame({"overall_status": [old[2], new_status], "delta": [-1, 1]})
 
 
+def _latest_rows(frame: pd.DataFrame) -> pd.DataFrame:
+    ordered = frame.sort_values(["nct_id", "updated_us", "change_id"], kind="stable")
+    return ordered.drop_duplicates("nct_id", keep="last")
+
+
+def latest_in_partition(frames: Iterator[pd.DataFrame], flush_rows: int = 200_000
+                        ) -> Iterator[pd.DataFrame]:
+    """Keep each trial's latest version among the rows of one input partition
+    (a map-side combine before the state shuffle): the kept rows are reduced
+    again whenever they pass ``flush_rows``, so memory follows the number of
+    trials in the partition, not its rows."""
+    kept: list[pd.DataFrame] = []
+    size = 0
+    for frame in frames:
+        if frame.empty:
+            continue
+        kept.append(_latest_rows(frame))
+        size += len(kept[-1])
+        if size > flush_rows and len(kept) > 1:
+            kept = [_latest_rows(pd.concat(kept, ignore_index=True))]
+            size = len(kept[0])
+    if kept:
+        yield _latest_rows(pd.concat(kept, ignore_index=True))
+
+
 def status_deltas(versions: DataFrame) -> DataFrame:
-    """The stream of (status, +1/-1) moves of trials between current statuses."""
+    """The stream of (status, +1/-1) moves of trials between current statuses.
+
+    Each input partition first keeps only every trial's latest version, so a
+    trial with very many versions in one micro-batch reaches the state
+    shuffle as at most one row per input partition."""
     keyed = versions.select("nct_id", F.unix_micros("updated_at").alias("updated_us"),
                             "change_id", "overall_status")
-    return keyed.groupBy("nct_id").applyInPandasWithState(
+    combined = keyed.mapInPandas(latest_in_partition, keyed.schema)
+    return combined.groupBy("nct_id").applyInPandasWithState(
         latest_status_deltas, STATUS_DELTA, LATEST_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
