@@ -11,12 +11,12 @@ restart resumes from the last committed batch.
   gathers them in one task. In update mode each batch emits the alerts it
   raised or replaced; they are written to a log partition named by the batch
   number, so a replayed batch rewrites the same files.
-* Status counts need the status a trial leaves as well as the one it enters,
-  so the per-trial latest version is kept with ``applyInPandasWithState``,
-  after each input partition has kept only every trial's latest version,
-  which emits -1 for the old and +1 for the new status whenever a trial's
-  current status changes. Each batch adds its deltas to the small counts
-  table (one row per status), written as a numbered snapshot.
+* Status counts need the status a trial leaves as well as the one it enters.
+  Each input partition first keeps only every trial's latest version (a
+  map-side combine); then ``applyInPandasWithState`` keeps the per-trial
+  latest version and emits -1 for the old and +1 for the new status whenever
+  a trial's current status changes. Each batch adds its moves to the small
+  counts table (one row per status), written as a numbered snapshot.
 
 Both merges are order-independent and ignore repeated deliveries: a late
 version only counts when it is later than the kept one (or, for alerts,
