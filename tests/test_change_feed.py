@@ -98,13 +98,20 @@ def test_trials_split_into_chunks_give_the_same_history(spark, odd_dir):
     versions = ch.dedup_changes(read_clean(spark, odd_dir, "study_versions"))
     whole_moves = rows_of(ch.status_transitions(versions).toPandas())
     whole_history = rows_of(ch.status_history(versions).toPandas())
-    for chunk_rows in (3,):
-        chunked, split = ch.version_chunks(versions, chunk_rows)
-        assert split
-        per_trial = chunked.groupBy("nct_id").agg(F.countDistinct("__c").alias("k"))
-        assert per_trial.filter(F.col("k") > 1).count() > 0
-        assert rows_of(ch.status_transitions(versions, chunk_rows).toPandas()) == whole_moves
-        assert rows_of(ch.status_history(versions, chunk_rows).toPandas()) == whole_history
+    # few sample points per range partition, as on large tables
+    key = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2")
+    try:
+        for chunk_rows in (3,):
+            chunked, split = ch.version_chunks(versions, chunk_rows)
+            assert split
+            per_trial = chunked.groupBy("nct_id").agg(F.countDistinct("__c").alias("k"))
+            assert per_trial.filter(F.col("k") > 1).count() > 0
+            assert rows_of(ch.status_transitions(versions, chunk_rows).toPandas()) == whole_moves
+            assert rows_of(ch.status_history(versions, chunk_rows).toPandas()) == whole_history
+    finally:
+        spark.conf.set(key, before)
 
 
 def test_partition_combine_keeps_each_trials_latest_version():

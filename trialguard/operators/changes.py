@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from trialguard.functions.text import pct
 from trialguard.functions.text import sql_contains_any
 from trialguard.sources.registry import CLEAN_STUDIES_CTE, CLEAN_STUDY_VERSIONS_CTE, STUDIES_SCHEMA
+from trialguard.session import cut_lineage
 from trialguard.vocab import SAFETY_20
 
 VERSION_FIELDS = ("overall_status", "why_stopped", "enrollment", "phase")
@@ -119,8 +120,10 @@ def version_chunks(versions: DataFrame, chunk_rows: int = 1_000_000
     those rows are range-partitioned on (nct_id, updated_at, change_id) into
     one partition per ``chunk_rows`` rows. Spark samples the keys, so one
     trial's versions spread over many ordered partitions whatever their
-    timestamps, and the partition number (from 1) is the chunk. Without
-    large trials the plan is the plain per-trial one. Returns the table and
+    timestamps, and the partition number (from 1) is the chunk; those rows
+    are materialised with their chunk numbers (``cut_lineage``), so every
+    reader sees one numbering. Without large trials the plan is the plain
+    per-trial one. Returns the table and
     whether any trial was split.
     """
     sizes = versions.groupBy("nct_id").agg(F.count(F.lit(1)).alias("__n"))
@@ -134,7 +137,10 @@ def version_chunks(versions: DataFrame, chunk_rows: int = 1_000_000
     spread = versions.join(ids, "nct_id", "left_semi") \
         .repartitionByRange(parts, "nct_id", "updated_at", "change_id") \
         .withColumn("__c", F.spark_partition_id() + 1)
-    return cool.unionByName(spread), True
+    # The range bounds come from a sample, and the branches that read the
+    # chunks (windows, carried boundaries, offsets) could each plan their own
+    # exchange with its own sample: materialise the numbering once.
+    return cool.unionByName(cut_lineage(spread)), True
 
 
 def _steps(versions: DataFrame, value: str, chunk_rows: int) -> tuple[DataFrame, bool]:
