@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialguard.operators import trials as tr
 from trialguard.plans import common
-from trialguard.session import output_dir
+from trialguard.session import cut_lineage, output_dir
 from trialguard.sources.csv import write_csv
 from trialguard.sources.registry import read_clean
 
@@ -69,9 +69,12 @@ def distinct_conditions_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def condition_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The condition report row; writes the category and top-word tables as CSV
-    with a byte order mark."""
+    with a byte order mark. The three parts read the trials' titles and
+    condition text, materialised once instead of assembling the trials three
+    times."""
     out = out or output_dir(spark, root, "condition_report")
-    trials = common.trials(spark, root)
+    trials = cut_lineage(common.trials(spark, root).select(
+        "nct_id", "brief_title", "official_title", "conditions_text"))
     write_csv(tr.condition_categories(trials), f"{out}/condition_categories", single_file=True)
     write_csv(tr.top_condition_words(trials), f"{out}/top_condition_words", single_file=True)
     return tr.condition_summary(trials)
