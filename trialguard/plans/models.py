@@ -34,13 +34,15 @@ CANDIDATES = ("logistic_regression", "random_forest", "gradient_boosting",
 
 # --- training tables -----------------------------------------------------------
 
-def _time_rows(spark: SparkSession, root: str) -> DataFrame:
-    labelled = common.labelled(spark, root)
+def _time_rows(spark: SparkSession, root: str, labelled: DataFrame | None = None) -> DataFrame:
+    labelled = common.labelled(spark, root) if labelled is None else labelled
     return labelled.withColumn("split", fe.split_column()).filter(F.col("split").isNotNull())
 
 
-def _random_rows(spark: SparkSession, root: str) -> DataFrame:
-    return sa.stratified_split(common.labelled(spark, root), 0.2, SEED)
+def _random_rows(spark: SparkSession, root: str, labelled: DataFrame | None = None
+                 ) -> DataFrame:
+    labelled = common.labelled(spark, root) if labelled is None else labelled
+    return sa.stratified_split(labelled, 0.2, SEED)
 
 
 def _prepared(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -269,9 +271,10 @@ def _test_metrics(scored: DataFrame) -> dict:
 
 def time_split_study(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The logistic model under a stratified random split and a 2021 time split;
-    writes the year profiles, the split label distribution and the comparison."""
+    writes the year profiles, the split label distribution and the comparison.
+    The labelled features feed seven outputs and are materialised once."""
     out = out or output_dir(spark, root, "time_split_study")
-    labelled = common.labelled(spark, root)
+    labelled = cut_lineage(common.labelled(spark, root))
     profiles = {
         "year_summary": pr.year_summary(labelled),
         "trials_per_year": pr.trials_per_year(labelled),
@@ -283,8 +286,8 @@ def time_split_study(spark: SparkSession, root: str, out: str | None = None) ->
     for name, df in profiles.items():
         df.coalesce(1).write.mode("overwrite").parquet(f"{out}/{name}")
     rows = []
-    for strategy, split_rows in (("random", _random_rows(spark, root)),
-                                 ("time", _time_rows(spark, root))):
+    for strategy, split_rows in (("random", _random_rows(spark, root, labelled)),
+                                 ("time", _time_rows(spark, root, labelled))):
         train, test, _ = _prepared(split_rows)
         scored = mo.score_rows(mo.fit("logistic_regression", train), test)
         m = _test_metrics(scored)
