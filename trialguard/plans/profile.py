@@ -76,9 +76,11 @@ def feature_profile_report(spark: SparkSession, root: str, out: str | None = Non
     """Statistics and quality of every feature-table column; writes the statistics,
     quality and label-balance tables."""
     out = out or output_dir(spark, root, "feature_profile_report")
-    features = cut_lineage(common.features(spark, root))
+    # the labelled table is the feature table plus one label column (same rows),
+    # so one materialised copy serves every part
+    labelled = cut_lineage(common.labelled(spark, root))
+    features = labelled.drop("label")
     pr.feature_statistics(features).coalesce(1).write.mode("overwrite").parquet(f"{out}/feature_statistics")
     pr.feature_quality(features).coalesce(1).write.mode("overwrite").parquet(f"{out}/feature_quality")
-    pr.label_balance(common.labelled(spark, root)).coalesce(1).write.mode("overwrite") \
-        .parquet(f"{out}/label_balance")
+    pr.label_balance(labelled).coalesce(1).write.mode("overwrite").parquet(f"{out}/label_balance")
     return pr.profile_report(features)
