@@ -363,15 +363,16 @@ def bundle_scores(bundle: dict, features: DataFrame) -> DataFrame:
     return mo.score_rows(bundle["meta"], base, features=list(models))
 
 
-def _bundle_importance(bundle: dict, spark: SparkSession, root: str) -> DataFrame:
+def _bundle_importance(bundle: dict, spark: SparkSession, root: str,
+                       labelled: DataFrame | None = None) -> DataFrame:
     """Importance of the stored model over the labelled trials: mean absolute
     linear contributions of its logistic member when it has one, else the
     mean absolute sampled Shapley contributions of its single model to its
     score (class-1 probability, or an SVM's margin). The stored scaler was fitted on the training rows, whose standardized means
     are 0, so the background is the zero vector."""
     models = bundle["models"]
-    labelled = common.labelled(spark, root).select("nct_id", "label", *FEATURES)
-    z = sa.apply_scaler(labelled, bundle["scaler"])
+    labelled = common.labelled(spark, root) if labelled is None else labelled
+    z = sa.apply_scaler(labelled.select("nct_id", "label", *FEATURES), bundle["scaler"])
     if "logistic_regression" in models:
         coefs = dict(mo.coefficients(models["logistic_regression"]))
         return ex.shap_importance(coefs, None, z, means={f: 0.0 for f in FEATURES})
@@ -386,10 +387,12 @@ def model_dashboard(spark: SparkSession, root: str, out: str | None = None) -> D
     distributions."""
     out = out or output_dir(spark, root, "model_dashboard")
     bundle = _bundle(spark, root)
-    test = _random_rows(spark, root).filter(F.col("split") == "test").drop("split")
+    # the labelled features (the feature table plus the label) feed every part
+    labelled = cut_lineage(common.labelled(spark, root))
+    test = _random_rows(spark, root, labelled).filter(F.col("split") == "test").drop("split")
     scored = cut_lineage(bundle_scores(bundle, test))
-    ranked = ex.importance_rank(_bundle_importance(bundle, spark, root))
-    features = common.features(spark, root)
+    ranked = ex.importance_rank(_bundle_importance(bundle, spark, root, labelled))
+    features = labelled.drop("label")
     described = ex.describe_importance(ranked, read_clean(spark, root, "feature_catalog"))
     described.coalesce(1).write.mode("overwrite").parquet(f"{out}/importance")
     me.roc_curve(scored).write.mode("overwrite").parquet(f"{out}/roc_curve")
