@@ -89,11 +89,12 @@ def fit(name: str, train: DataFrame, features=FEATURES, seed: int = 42):
         data.unpersist()
 
 
-def fit_many(jobs: dict, parallelism: int = 4) -> dict:
-    """Run independent fits concurrently: ``jobs`` maps a key to a
-    zero-argument callable returning a model. Small fits leave most of the
-    cluster idle between their jobs, so running a few at once (as MLlib's
-    cross-validator does) shortens the wall time without changing any model."""
+def run_concurrently(jobs: dict, parallelism: int = 4) -> dict:
+    """Run independent jobs (model fits, evaluations) concurrently: ``jobs``
+    maps a key to a zero-argument callable, and the result maps each key to
+    its return value. Small fits and metric jobs leave most of the cluster
+    idle between their stages, so running a few at once (as MLlib's
+    cross-validator does) shortens the wall time without changing any result."""
     if parallelism <= 1 or len(jobs) <= 1:
         return {k: job() for k, job in jobs.items()}
     with ThreadPoolExecutor(max_workers=min(parallelism, len(jobs))) as pool:

@@ -119,7 +119,8 @@ def weighted_ensemble_scores(train: DataFrame, test: DataFrame) -> tuple[DataFra
     fit_rows = sa.balanced_weights(inner.filter(F.col("split") == "train").drop("split"))
     valid = inner.filter(F.col("split") == "test").drop("split")
     fit_rows = cut_lineage(fit_rows)
-    models = mo.fit_many({n: (lambda n=n: mo.fit(n, fit_rows, seed=SEED)) for n in mo.BASE_MODELS})
+    models = mo.run_concurrently({n: (lambda n=n: mo.fit(n, fit_rows, seed=SEED))
+                                  for n in mo.BASE_MODELS})
     aucs = {n: _auc(mo.score_rows(models[n], valid)) for n in models}
     usable = {k: v for k, v in aucs.items() if v is not None}
     if usable:
@@ -140,7 +141,7 @@ def stacking_scores(train: DataFrame, test: DataFrame, folds: int = 5,
     folded = cut_lineage(sa.stratified_folds(train.drop("weight"), folds, SEED))
     rests = {f: sa.balanced_weights(folded.filter(F.col("fold") != f).drop("fold"))
              for f in range(folds)}
-    fitted = mo.fit_many({(f, n): (lambda f=f, n=n: mo.fit(n, rests[f], seed=SEED))
+    fitted = mo.run_concurrently({(f, n): (lambda f=f, n=n: mo.fit(n, rests[f], seed=SEED))
                           for f in range(folds) for n in mo.BASE_MODELS})
     parts = []
     for f in range(folds):
@@ -153,7 +154,7 @@ def stacking_scores(train: DataFrame, test: DataFrame, folds: int = 5,
     oof = cut_lineage(oof)
     meta_train = sa.balanced_weights(oof)
     meta = mo.fit("logistic_regression", meta_train, features=list(mo.BASE_MODELS))
-    full_models = full_models or mo.fit_many(
+    full_models = full_models or mo.run_concurrently(
         {n: (lambda n=n: mo.fit(n, train, seed=SEED)) for n in mo.BASE_MODELS})
     test_base = mo.base_scores(full_models, test)
     scored = mo.score_rows(meta, test_base, features=list(mo.BASE_MODELS))
@@ -184,7 +185,7 @@ def cross_validation(spark: SparkSession, root: str, folds: int = 5) -> DataFram
         r = me.roc_auc(scored).first()
         return (str(f), r["positives"] + r["negatives"], r["positives"], r["auc"])
 
-    done = mo.fit_many({f: (lambda f=f: one_fold(f)) for f in range(folds)})
+    done = mo.run_concurrently({f: (lambda f=f: one_fold(f)) for f in range(folds)})
     rows = [done[f] for f in range(folds)]
     aucs = [r[3] for r in rows if r[3] is not None]
     rows.append(("mean", sum(r[1] for r in rows), sum(r[2] for r in rows),
@@ -305,21 +306,24 @@ def ensemble_training(spark: SparkSession, root: str, out: str | None = None) ->
     rank them on the test rows, save the scaler and the best model."""
     out = out or output_dir(spark, root, "ensemble_training")
     train, test, scaler = _prepared(_random_rows(spark, root))
-    fitted = mo.fit_many({n: (lambda n=n: mo.fit(n, train, seed=SEED)) for n in CANDIDATES})
+    fitted = mo.run_concurrently({n: (lambda n=n: mo.fit(n, train, seed=SEED)) for n in CANDIDATES})
     scored = {n: mo.score_rows(m, test) for n, m in fitted.items()}
     w_scored, w_models, weights = weighted_ensemble_scores(train, test)
     scored["weighted_ensemble"] = w_scored
     base_full = {n: fitted[n] for n in mo.BASE_MODELS}
     s_scored, _, meta = stacking_scores(train, test, full_models=base_full)
     scored["stacking"] = s_scored
-    rows = []
-    for name, df in scored.items():
+    def evaluate(name: str, df: DataFrame) -> tuple:
         df = cut_lineage(df)
         m = _test_metrics(df)
         interval = me.auc_interval(df).first()
         ap = me.pr_auc(df).first()["average_precision"]
-        rows.append((name, m["auc"], interval["auc_low"], interval["auc_high"], ap, m["recall"],
-                     m["precision"], m["f1"], m["accuracy"]))
+        return (name, m["auc"], interval["auc_low"], interval["auc_high"], ap, m["recall"],
+                m["precision"], m["f1"], m["accuracy"])
+
+    evaluated = mo.run_concurrently(
+        {name: (lambda name=name, df=df: evaluate(name, df)) for name, df in scored.items()})
+    rows = [evaluated[name] for name in scored]
     ranked = sorted(rows, key=lambda r: (-(r[1] if r[1] is not None else float("-inf")), r[0]))
     best = ranked[0][0]
     board = spark.createDataFrame(
