@@ -98,12 +98,13 @@ def status_report(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """The status report row; writes its detail tables as Parquet under ``out``."""
     out = out or output_dir(spark, root, "status_report")
     studies = _studies(spark, root)
+    stopped = common.stopped_studies(spark, root)
     details = {
         "status_distribution": st.status_distribution(studies),
         "risk_tier_distribution": st.risk_tier_distribution(studies),
-        "stop_reason_categories": st.stop_reason_categories(studies),
-        "stop_reason_examples": st.stop_reason_examples(studies),
-        "safety_stop_examples": st.safety_stop_examples(studies),
+        "stop_reason_categories": st.stop_reason_categories(stopped),
+        "stop_reason_examples": st.stop_reason_examples(stopped),
+        "safety_stop_examples": st.safety_stop_examples(stopped),
     }
     for name, df in details.items():
         df.coalesce(1).write.mode("overwrite").parquet(f"{out}/{name}")
