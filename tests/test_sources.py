@@ -22,3 +22,21 @@ def test_kept_statuses_are_selected_in_the_scan(spark, odd_dir):
 def test_null_spellings_cannot_be_kept(spark, small_dir):
     with pytest.raises(ValueError):
         read_clean(spark, small_dir, "studies", keep={"overall_status": ("TERMINATED", "NA")})
+
+
+def test_csv_export_round_trips_awkward_values(spark, tmp_path):
+    import glob
+
+    from trialguard.sources.csv import BOM, read_csv, write_csv
+    values = ["plain", "  spaced  ", "comma, inside", 'quote "inside"', "line\nbreak",
+              "crlf\r\nbreak", "ünïcode ✓", None, ""]
+    df = spark.createDataFrame([(f"NCT{i:08d}", v) for i, v in enumerate(values)],
+                               "nct_id string, text string")
+    path = write_csv(df, str(tmp_path / "export"), single_file=True)
+    (part,) = glob.glob(path + "/part-*.csv")
+    with open(part, "rb") as fh:
+        assert fh.read(len(BOM.encode("utf-8"))) == BOM.encode("utf-8")
+    back = read_csv(spark, path)
+    assert back.columns == ["nct_id", "text"]
+    got = {r.nct_id: r.text for r in back.collect()}
+    assert got == {f"NCT{i:08d}": v for i, v in enumerate(values)}

@@ -47,10 +47,15 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a CSV folder written by ``write_csv`` (multi-line values allowed),
     dropping the byte order mark from the first column name.
 
-    All columns are read as strings unless ``schema`` is given.
+    An empty unquoted field is null and a quoted empty field ``""`` is the
+    empty string. (Spark's reader spells null as the empty string by default,
+    which would turn both into null; the reader is given a null spelling, a
+    lone NUL character, that text values do not take.) All columns are read
+    as strings unless ``schema`` is given.
     """
     reader = (spark.read.option("header", "true").option("multiLine", "true")
               .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
+              .option("nullValue", "\u0000").option("emptyValue", "")
               .option("ignoreLeadingWhiteSpace", "false")
               .option("ignoreTrailingWhiteSpace", "false"))
     df = reader.csv(path)
