@@ -40,3 +40,11 @@ def test_csv_export_round_trips_awkward_values(spark, tmp_path):
     assert back.columns == ["nct_id", "text"]
     got = {r.nct_id: r.text for r in back.collect()}
     assert got == {f"NCT{i:08d}": v for i, v in enumerate(values)}
+
+
+def test_csv_export_reads_back_every_trial_value(spark, odd_dir, tmp_path):
+    from trialguard.plans import common, registry
+    got = registry.csv_export(spark, odd_dir, str(tmp_path / "csv"))
+    want = common.trials(spark, odd_dir).select("nct_id", "why_stopped", "conditions_text",
+                                                "criteria")
+    assert rows_of(got.toPandas()) == rows_of(want.toPandas())
