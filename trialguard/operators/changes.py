@@ -4,9 +4,9 @@ and arrival delays.
 Per-trial computations are keyed by ``nct_id``. Aggregates are combined on
 every task before the shuffle; ordered per-trial windows run per (trial,
 chunk), where only trials with very many versions are split into chunks, so
-no group is ever large. The latest version of a trial is a ``max`` over a struct ordered
-by (updated_at, change_id): it is order-independent, idempotent under repeated
-deliveries and partially aggregated on every task.
+no group is ever large. The latest version of a trial is a ``max`` over a
+struct ordered by (updated_at, change_id): it is order-independent,
+idempotent under repeated deliveries and partially aggregated on every task.
 """
 
 from __future__ import annotations
@@ -123,8 +123,7 @@ def version_chunks(versions: DataFrame, chunk_rows: int = 1_000_000
     timestamps, and the partition number (from 1) is the chunk; those rows
     are materialised with their chunk numbers (``cut_lineage``), so every
     reader sees one numbering. Without large trials the plan is the plain
-    per-trial one. Returns the table and
-    whether any trial was split.
+    per-trial one. Returns the table and whether any trial was split.
     """
     sizes = versions.groupBy("nct_id").agg(F.count(F.lit(1)).alias("__n"))
     hot = sizes.filter(F.col("__n") > chunk_rows)
