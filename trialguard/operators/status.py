@@ -129,6 +129,26 @@ def stop_reason_categories(studies: DataFrame, taxonomy=None) -> DataFrame:
     return long.select("category", "trials", pct(F.col("trials"), F.col("__rows")).alias("pct"))
 
 
+def stop_reason_categories_by_year(studies: DataFrame, taxonomy=None) -> DataFrame:
+    """Per start year: stopped trials with a reason, and the number and share
+    of them in each stop-reason category (categories overlap), to show how
+    the reasons trials stop for move over time. Trials without a start date
+    are left out. One aggregate grouped by year (a few dozen groups, combined
+    on every task) with one ``count_if`` per category.
+    """
+    taxonomy = taxonomy or STOP_REASONS
+    rows = studies.filter(_in("overall_status", STOPPED) & F.col("why_stopped").isNotNull()
+                          & F.col("start_date").isNotNull())
+    reason = F.lower("why_stopped")
+    wide = rows.groupBy(F.year("start_date").cast("int").alias("start_year")).agg(
+        F.count(F.lit(1)).alias("with_reason"),
+        *[F.count_if(contains_any(reason, terms)).alias(name) for name, terms in taxonomy.items()])
+    long = wide.unpivot(["start_year", "with_reason"], [F.col(f"`{n}`") for n in taxonomy],
+                        "category", "trials")
+    return long.select("start_year", "category", "trials", "with_reason",
+                       pct(F.col("trials"), F.col("with_reason")).alias("pct"))
+
+
 def stop_reason_examples(studies: DataFrame, n: int = 10, width: int = 100) -> DataFrame:
     """The ``n`` stopped trials with a reason that have the smallest registry numbers."""
     rows = stopped_by_reason(studies).filter("has_reason")
@@ -283,6 +303,19 @@ r AS (SELECT lower(why_stopped) AS reason FROM clean_studies
     f"AS DOUBLE) * 100.0 / count(*) END AS pct FROM r"
     for cat, terms in STOP_REASONS.items())
 
+STOP_REASON_TREND_SQL = f"""WITH {CLEAN_STUDIES_CTE},
+r AS (SELECT CAST(year(start_date) AS INTEGER) AS start_year, lower(why_stopped) AS reason
+      FROM clean_studies
+      WHERE overall_status IN ({_STOPPED_LIST}) AND why_stopped IS NOT NULL
+        AND start_date IS NOT NULL)
+""" + "\nUNION ALL\n".join(
+    f"SELECT start_year, '{cat}' AS category, "
+    f"count(*) FILTER (WHERE {sql_contains_any('reason', terms)}) AS trials, "
+    f"count(*) AS with_reason, "
+    f"CAST(count(*) FILTER (WHERE {sql_contains_any('reason', terms)}) AS DOUBLE) * 100.0 "
+    f"/ count(*) AS pct FROM r GROUP BY start_year"
+    for cat, terms in STOP_REASONS.items())
+
 STOP_REASON_EXAMPLES_SQL = f"""WITH {CLEAN_STUDIES_CTE}
 SELECT nct_id, overall_status, substring(why_stopped, 1, 100) AS reason_start
 FROM clean_studies WHERE overall_status IN ({_STOPPED_LIST}) AND why_stopped IS NOT NULL

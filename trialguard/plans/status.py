@@ -74,6 +74,11 @@ def stop_reason_categories(spark: SparkSession, root: str) -> DataFrame:
     return st.stop_reason_categories(common.stopped_studies(spark, root))
 
 
+def stop_reason_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per start year, the share of stopped trials with a reason in each stop-reason category."""
+    return st.stop_reason_categories_by_year(common.stopped_studies(spark, root))
+
+
 def stop_reason_examples(spark: SparkSession, root: str) -> DataFrame:
     """The first ten stopped trials with a reason, by registry number."""
     return st.stop_reason_examples(common.stopped_studies(spark, root))
