@@ -12,22 +12,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     """(id, component_id) for every end of the links (a, b), where
     component_id is the smallest id that links reach.
 
-    Each round, every node joins the neighbour (or itself) with the smallest
-    pseudo-random priority, and links between joined nodes carry over, so the
-    graph shrinks by a constant factor whatever its shape. Neighbours are
-    only ever aggregated, so a node with very many links is no problem; links
-    of equal ends or with a null end count for nothing.
+    Each round, every node joins its neighbour of highest rank, or itself, and
+    links between joined nodes carry over. Nodes with more links rank higher
+    and a pseudo-random number decides between equals, so stars collapse at
+    once and chains shrink by a constant factor. Neighbours are only ever
+    aggregated, so a node with very many links is no problem; links of equal
+    ends or with a null end count for nothing.
     """
     links = links.where("a <> b").select("a", "b")
     steps = []
     while True:
-        rank = f"xxhash64({{}}, {len(steps)})"
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        joined = keep(both.groupBy("a").agg(
-            F.expr(f"min_by(b, {rank.format('b')})").alias("best"),
-            F.min(F.expr(rank.format("b"))).alias("rank"))
-            .select(F.col("a").alias("id"), F.expr(
-                f"if({rank.format('a')} <= rank, a, best)").alias("joined")), "joined")
+        ranks = both.groupBy(F.col("a").alias("b")).agg(F.expr(
+            f"least(count(*), {1 << 20}) * {1 << 40}L"
+            f" + (xxhash64(first(a), {len(steps)}) & {(1 << 40) - 1}L)").alias("rank"))
+        own = ranks.select(F.col("b").alias("a"), F.col("rank").alias("own"))
+        best = both.join(ranks, "b").groupBy("a").agg(
+            F.expr("max_by(b, rank)").alias("best"), F.max("rank").alias("rank"))
+        joined = keep(best.join(own, "a").select(
+            F.col("a").alias("id"), F.expr(
+                "if(own > rank or own = rank and a < best, a, best)").alias("joined")), "joined")
         if joined.isEmpty():
             break
         steps.append(joined)

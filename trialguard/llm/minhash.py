@@ -131,11 +131,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     link with nothing. Rows that repeat a doc_id count as one document; rows
     with a null doc_id get a null component.
 
-    Equal sets are folded into one first. Then each band's first document
-    stands for its bucket: every other document is compared with one such
-    leader. Only buckets that still hold several components are searched
-    further, with one, four, sixteen ... leaders at a time until none is left,
-    so no pair goes unseen and a group of copies never becomes all its pairs.
+    Equal sets are folded into one first. In every band's bucket the document
+    that shares most buckets leads: it is usually the text that the others
+    were copied from. Each other document is compared with the leader that
+    resembles it most. Only buckets that still hold several components are
+    searched further, with the next one, four, sixteen ... documents leading,
+    until all have led, so no pair goes unseen and a group of copies never
+    becomes all its pairs.
     """
     sketch = keep(sketches(documents), "sketches")
     usable = sketch.where("n_shingles > 0 and doc_id is not null")
@@ -144,54 +146,57 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("bits").alias("bits")),
         "sets")
     members = sets.select("id", F.explode("bands").alias("band"))
-    leaders = (members.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("n"))
-               .where("n > 1").drop("n"))
-    buckets = keep(members.join(leaders, "band"), "buckets")
+    shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    shared = keep(members.join(shared, "band"), "shared")
+    central = shared.groupBy("id").agg(F.sum("size").alias("central"))
+    buckets = keep(shared.join(central, "id"), "buckets")
 
     signature = sets.select("id", "bits")
+    estimate = estimated_similarity("bits_a", "bits_b")
 
     def likely(pairs: DataFrame) -> DataFrame:
         """The distinct pairs whose signatures don't rule them out."""
         return (pairs.distinct()
                 .join(signature.select(F.col("id").alias("a"), F.col("bits").alias("bits_a")), "a")
                 .join(signature.select(F.col("id").alias("b"), F.col("bits").alias("bits_b")), "b")
-                .where(f"{estimated_similarity('bits_a', 'bits_b')} >= {PERCENT / 100 - SLACK}D")
-                .select("a", "b"))
-
-    first = likely(buckets.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")))
-    first = keep(first.groupBy("b").agg(F.min("a").alias("a")), "pairs")
+                .select("a", "b", F.expr(estimate).alias("estimate"))
+                .where(f"estimate >= {PERCENT / 100 - SLACK}D"))
+
+    def leading(rows: DataFrame, start: int, count: int) -> DataFrame:
+        """Each row beside the documents that lead its bucket from place ``start`` on."""
+        first = (rows.withColumn("place", F.expr(
+            "row_number() over (partition by band order by central desc, id)"))
+            .where(f"place <= {start + count}").where(f"place > {start}")
+            .select("band", F.col("id").alias("a"), F.col("part").alias("part_a"),
+                    F.col("central").alias("central_a")))
+        return (rows.join(first, "band")
+                .where("part <> part_a and (central < central_a or central = central_a and id > a)")
+                .select("a", F.col("id").alias("b")))
+
+    closest = likely(leading(buckets.withColumn("part", F.col("id")), 0, 1))
+    closest = keep(closest.groupBy("b").agg(F.expr("max_by(a, estimate)").alias("a")), "pairs")
 
     wanted = keep(buckets.select(F.col("id").alias("doc_id")).distinct(), "wanted")
     small = wanted.count() <= BROADCAST_IDS
     texts = keep(documents.select("doc_id", "text").join(
         F.broadcast(wanted) if small else wanted, "doc_id", "left_semi"), "texts")
-    links = keep(_confirm(first, texts), "links")
-    parts = keep(connected_components(links), "parts")
+    links = keep(_confirm(closest, texts), "links")
+    parts = connected_components(links)
 
-    def open_buckets(rows: DataFrame) -> DataFrame:
-        """Rows of buckets that hold more than one component."""
-        rows = (rows.join(parts, "id", "left")
+    start, count, rest = 0, 1, buckets
+    while True:
+        rest = (rest.where(f"size > {start + 1}").drop("part").join(parts, "id", "left")
                 .withColumn("part", F.coalesce("component_id", "id")).drop("component_id"))
-        mixed = (rows.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+        mixed = (rest.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"))
                  .where("low < high").select("band"))
-        return rows.join(mixed, "band", "left_semi")
-
-    rest = open_buckets(buckets.select("band", "id"))
-    rest = keep(rest.withColumn("place", F.expr(
-        "row_number() over (partition by band order by id) - 1")), "open")
-    start, count = 0, 1
-    while not rest.isEmpty():
-        lead = rest.where(f"place >= {start} and place < {start + count}").select(
-            "band", F.col("id").alias("a"), F.col("part").alias("part_a"), F.col("place").alias("place_a"))
-        found = (rest.join(lead, "band").where("part <> part_a and place > place_a")
-                 .select("a", F.col("id").alias("b")))
-        new = keep(_confirm(likely(found), texts), "links")
+        rest = keep(rest.join(mixed, "band", "left_semi"), "open")
+        if rest.isEmpty():
+            break
+        new = keep(_confirm(likely(leading(rest, start, count)), texts), "links")
         if not new.isEmpty():
             links = links.unionByName(new)
-            parts = keep(connected_components(links), "parts")
+            parts = connected_components(links)
         start, count = start + count, count * 4
-        ahead = rest.groupBy("band").agg(F.max("place").alias("top")).where(f"top > {start}")
-        rest = keep(open_buckets(rest.drop("part").join(ahead.select("band"), "band", "left_semi")), "open")
 
     classes = (sets.select(*same, "id").join(parts, "id", "left")
                .select(*same, F.coalesce("component_id", "id").alias("component_id")))
