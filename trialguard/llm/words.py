@@ -73,24 +73,37 @@ def pieces(offsets: np.ndarray, most: int = PIECE_BYTES) -> Iterator[tuple[int,
         i = min(j, n)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, in order, and each text's bounds in it."""
-    n = len(data)
-    if n == 0:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~_SPACE[data]
+def word_bounds(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and stops; ``gap`` marks the bytes between words."""
+    inside = ~gap[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
-    begins = offsets[:-1][offsets[:-1] < n]
+    begins = offsets[:-1][offsets[:-1] < len(data)]
     ends = offsets[1:][offsets[1:] > 0] - 1
     first[begins] = inside[begins]
     last[ends] = inside[ends]
-    starts, stops = np.flatnonzero(first), np.flatnonzero(last) + 1
-    power, inverse = _powers(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE[data] * power[:n], out=sums[1:])
-    return mix((sums[stops] - sums[starts]) * inverse[starts]), np.searchsorted(starts, offsets)
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+class Spans:
+    """Hashes of any spans of a byte array, from one running sum."""
+
+    def __init__(self, data: np.ndarray, values: np.ndarray = _BYTE):
+        power, self.inverse = _powers(len(data) + 1)
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(values[data] * power[:len(data)], out=self.sums[1:])
+
+    def hashes(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        return mix((self.sums[stops] - self.sums[starts]) * self.inverse[starts])
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, in order, and each text's bounds in it."""
+    if len(data) == 0:
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    starts, stops = word_bounds(data, offsets)
+    return Spans(data).hashes(starts, stops), np.searchsorted(starts, offsets)
 
 
 def texts_words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -99,3 +112,70 @@ def texts_words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     for i, j in pieces(offsets):
         own = offsets[i:j + 1]
         yield i, *word_hashes(data[own[0]:own[-1]], own - own[0])
+
+
+class SortedHash:
+    """Rows found by 64-bit key: the keys' hashes in sorted order, and where
+    the hashes of each leading bit pattern begin."""
+
+    def __init__(self, keys: np.ndarray):
+        hashes = mix(keys.astype(np.uint64))
+        self.order = np.argsort(hashes)
+        self.hashes = np.append(hashes[self.order], np.uint64(0xFFFFFFFFFFFFFFFF))
+        bits = max(1, len(keys).bit_length() + 1)
+        self.shift = np.uint64(64 - bits)
+        self.starts = np.searchsorted(hashes[self.order], np.arange(1 << bits, dtype=np.uint64) << self.shift)
+
+    def rows(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's row in the original order, or -1."""
+        wanted = mix(keys)
+        at = self.starts[wanted >> self.shift]
+        behind = np.flatnonzero(self.hashes[at] < wanted)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.hashes[at[behind]] < wanted[behind]]
+        found = self.hashes[at] == wanted
+        found &= at < len(self.order)
+        out = np.full(len(keys), -1, np.int64)
+        out[found] = self.order[at[found]]
+        return out
+
+
+def firsts(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+
+
+class Tally:
+    """Counts of 64-bit keys, handed on whenever they fill a bounded space."""
+
+    def __init__(self, most: int = 2_000_000):
+        self.most, self.parts, self.held = most, [], 0
+
+    def add(self, keys: np.ndarray) -> None:
+        keys = np.sort(keys)
+        new = firsts(keys)
+        self.parts.append((keys[new], np.diff(np.append(new, len(keys)))))
+        self.held += len(new)
+
+    def merged(self) -> tuple[np.ndarray, np.ndarray]:
+        if not self.parts:
+            return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        keys, counts = (np.concatenate(x) for x in zip(*self.parts))
+        order = np.argsort(keys, kind="stable")
+        keys, counts = keys[order], counts[order]
+        new = firsts(keys)
+        counts = np.add.reduceat(counts, new) if len(new) else counts
+        self.parts, self.held = [(keys[new], counts)], len(new)
+        return self.parts[0]
+
+    def full(self) -> tuple[np.ndarray, np.ndarray] | None:
+        """The counts, which are then forgotten, if they are too many to hold."""
+        if self.held > 2 * self.most and len(self.merged()[0]) > self.most:
+            return self.emptied()
+        return None
+
+    def emptied(self) -> tuple[np.ndarray, np.ndarray]:
+        out = self.merged()
+        self.parts, self.held = [], 0
+        return out
