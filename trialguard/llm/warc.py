@@ -130,8 +130,10 @@ def parsed(record: bytes) -> dict:
 def read_archives(archives: DataFrame, split: int = SPLIT_BYTES) -> DataFrame:
     """Every record of the archives (path, bytes), read in byte ranges of
     ``split`` by as many tasks as there are ranges."""
-    ranges = archives.where("bytes > 0").select("path", F.explode(F.expr(
-        f"sequence(0L, bytes - 1, {split}L)")).alias("start")).repartition(F.col("path"), F.col("start"))
+    archives = archives.where("bytes > 0")
+    tasks = archives.agg(F.sum(F.ceil(F.col("bytes") / split))).first()[0] or 1
+    ranges = archives.select("path", F.explode(F.expr(
+        f"sequence(0L, bytes - 1, {split}L)")).alias("start")).repartition(tasks)
     schema = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()),
                         ("uri", pa.string()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()),
                         ("payload", pa.binary())])
