@@ -51,12 +51,30 @@ def test_streams_restart_from_checkpoint(spark, small_dir):
     assert rows_of(alerts_restarted.toPandas()) == rows_of(alerts_once.toPandas())
 
 
+def test_upsert_rerun_adds_new_studies_and_changes_nothing_else(spark, small_dir):
+    from trialguard.plans.changes import registry_upsert
+    root, out = tempfile.mkdtemp(prefix="registry-"), tempfile.mkdtemp(prefix="upsert-")
+    studies = spark.read.parquet(os.path.join(small_dir, "studies.parquet"))
+    late = studies.agg(F.max("nct_id")).first()[0]
+    spark.read.parquet(os.path.join(small_dir, "study_versions.parquet")).write.parquet(
+        f"{root}/study_versions.parquet")
+    studies.filter(F.col("nct_id") != late).write.parquet(f"{root}/studies.parquet")
+    first = registry_upsert(spark, root, out)
+    before = rows_of(first.toPandas())
+    assert rows_of(registry_upsert(spark, root, out).toPandas()) == before
+    studies.filter(F.col("nct_id") == late).write.mode("append").parquet(f"{root}/studies.parquet")
+    after = registry_upsert(spark, root, out)
+    assert late in [r.nct_id for r in after.collect()]
+    assert rows_of(after.filter(F.col("nct_id") != late).toPandas()) == [r for r in before if r[0] != late]
+    assert rows_of(first.toPandas()) == before
+
+
 def test_quarantine_holds_every_repeat(spark, odd_dir):
     from trialguard.plans.changes import change_dedup
-    from trialguard.session import output_dir
-    kept = change_dedup(spark, odd_dir)
+    out = tempfile.mkdtemp(prefix="dedup-")
+    kept = change_dedup(spark, odd_dir, out)
     raw = read_clean(spark, odd_dir, "study_versions")
-    quarantine = spark.read.parquet(output_dir(spark, odd_dir, "change_dedup") + "/quarantine")
+    quarantine = spark.read.parquet(out + "/quarantine")
     assert kept.count() == raw.select("change_id").distinct().count()
     assert quarantine.count() == raw.count() - kept.count()
     together = rows_of(kept.unionByName(quarantine).toPandas())

@@ -149,6 +149,27 @@ def test_refit_gives_the_same_scores(spark):
         assert [r.score for r in first] == [r.score for r in second]
 
 
+def test_fits_do_not_depend_on_shuffle_partitions(spark, monkeypatch):
+    monkeypatch.setattr(mo, "ROWS_PER_PARTITION", 50)
+    df, feats, scores = sa.balanced_weights(_labelled(spark, n=300)), ["a", "b", "c"], []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in ("3", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            scores.append([r.score for name in ("random_forest", "gradient_boosting", "subsampled_boosting")
+                           for r in mo.score_rows(mo.fit(name, df, feats), df, feats).orderBy("nct_id").collect()])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert scores[0] == scores[1]
+
+
+def test_neighbours_at_equal_distance_go_by_id(spark):
+    points = [("Z", 0.0, 0.0), ("A0", 1.0, 0.0), ("A1", -1.0, 0.0), ("A2", 0.0, 1.0), ("A3", 0.0, -1.0)]
+    df = spark.createDataFrame(points, "nct_id string, a double, b double")
+    near = sa.nearest_neighbours(df, 2, ["a", "b"]).filter("nct_id = 'Z'").orderBy("rank").collect()
+    assert [r.neighbour_id for r in near] == ["A0", "A1"]
+
+
 def test_local_ridge_recovers_a_linear_surface():
     import pandas as pd
     from trialguard.operators.explain import ridge_per_trial

@@ -41,6 +41,17 @@ class ColRef:
         self.name = name
 
 
+def with_constants(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """``df`` with the columns of ``one_row`` as literals.
+
+    For rows of many columns, such as a scaler: the row is read once and its
+    values become constants of the plan, which stays as small as without them.
+    """
+    (row,) = one_row.collect()
+    return df.select("*", *[F.lit(row[f.name]).cast(f.dataType).alias(f.name)
+                            for f in one_row.schema.fields])
+
+
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """``df`` with the columns of ``one_row``, a table of exactly one row (a
     global aggregate or a parameter row).

@@ -36,13 +36,13 @@ def stable_layout(df: DataFrame, rows: int | None = None) -> DataFrame:
     """Partition by a hash of nct_id and sort within partitions, so that
     seeded per-partition sampling sees the same rows in the same order.
 
-    The partition count follows the row count (one per ``ROWS_PER_PARTITION``
-    rows, at most ``spark.sql.shuffle.partitions``): iterative fits launch one
-    job per iteration, and tiny partitions only add scheduling time.
+    The partition count follows the row count alone (one per
+    ``ROWS_PER_PARTITION`` rows), so a fit doesn't depend on session settings;
+    iterative fits launch one job per iteration, and tiny partitions only add
+    scheduling time.
     """
-    limit = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     rows = df.count() if rows is None else rows
-    parts = max(1, min(limit, -(-rows // ROWS_PER_PARTITION)))
+    parts = max(1, -(-rows // ROWS_PER_PARTITION))
     return df.repartition(parts, "nct_id").sortWithinPartitions("nct_id")
 
 
@@ -113,6 +113,11 @@ def class1_score(model, df: DataFrame, features=FEATURES) -> DataFrame:
         "features", "rawPrediction", "probability", "prediction")
 
 
+def margin_probability(scored: DataFrame) -> DataFrame:
+    """The scored rows with an SVM's margin mapped into [0, 1] by the logistic function."""
+    return scored.withColumn("score", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("score"))))
+
+
 def score_rows(model, df: DataFrame, features=FEATURES) -> DataFrame:
     """nct_id, label and score of every row."""
     return class1_score(model, df, features).select("nct_id", "label", "score")

@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialguard.functions.frames import with_scalars
+from trialguard.functions.frames import with_constants, with_scalars
 from trialguard.operators.ranking import hash_key, quantile_bucket, rank_within
 from trialguard.vocab import FEATURES
 
@@ -69,7 +69,7 @@ def fit_scaler(train: DataFrame, features=FEATURES) -> DataFrame:
 
 def apply_scaler(df: DataFrame, scaler: DataFrame, features=FEATURES) -> DataFrame:
     """Replace each feature with its z-score under ``scaler`` (a one-row table)."""
-    joined = with_scalars(df, scaler)
+    joined = with_constants(df, scaler)
     keep = [c for c in df.columns if c not in features]
     zs = [((F.col(f).cast("double") - F.col(f"mean_{f}")) / F.col(f"std_{f}")).alias(f)
           for f in features]
@@ -141,7 +141,7 @@ def _band_knn(points: DataFrame, k: int, feats: list, seed: int, width: float) -
     pairs = pa.join(pb, (F.col("a.__cell") == F.col("b.__cell")) & (F.col("a.__v") != F.col("b.__v"))
                     & (F.abs(F.col("a.__p") - F.col("b.__p")) <= F.col("a.__r")))
     return pairs.select(F.col("a.__v").alias("__v"), F.col("b.__v").alias("__w"),
-                        _distance(feats, "a", "b").alias("distance"))
+                        F.col("b.__id").alias("__first"), _distance(feats, "a", "b").alias("distance"))
 
 
 def _smallest_ids(points: DataFrame, keep: int, bits: int = 6) -> DataFrame:
@@ -171,7 +171,8 @@ def nearest_neighbours(points: DataFrame, k: int = 5, features=FEATURES, seed: i
     feats = list(features)
     # the vector itself is the key (no hash, so distinct vectors never merge)
     keyed = points.select("nct_id", *feats).withColumn("__v", F.struct(*[F.col(f) for f in feats]))
-    vectors = keyed.groupBy("__v").agg(*[F.first(f).alias(f) for f in feats])
+    vectors = keyed.groupBy("__v").agg(
+        F.min("nct_id").alias("__id"), *[F.first(f).alias(f) for f in feats])
     smallest = _smallest_ids(keyed, k + 1)
     # neighbours sharing the point's own vector
     same = keyed.select("nct_id", "__v").join(
@@ -181,7 +182,7 @@ def nearest_neighbours(points: DataFrame, k: int = 5, features=FEATURES, seed: i
     # neighbours from the k nearest other vectors, each with its smallest ids
     near = _band_knn(vectors, k, feats, seed, width)
     near = near.withColumn("__i", F.row_number().over(
-        Window.partitionBy("__v").orderBy("distance", "__w"))).filter(F.col("__i") <= k)
+        Window.partitionBy("__v").orderBy("distance", "__first"))).filter(F.col("__i") <= k)
     other = near.join(smallest.select(F.col("__v").alias("__w"), F.col("nct_id").alias("neighbour_id")),
                       "__w") \
         .join(keyed.select("nct_id", "__v"), "__v") \

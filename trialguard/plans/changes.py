@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trialguard.operators import changes as ch
-from trialguard.session import cut_lineage, output_dir
+from trialguard.session import cut_lineage, output_dir, run_dir
 from trialguard.sources.registry import read_clean, table_path
 from trialguard.sources.snapshots import SnapshotTable
 from trialguard.streaming import feed
@@ -33,7 +33,7 @@ def change_dedup(spark: SparkSession, root: str, out: str | None = None) -> Data
     once; the quarantine rows are regenerated from the counts in chunks spread
     over tasks.
     """
-    out = out or output_dir(spark, root, "change_dedup")
+    out = out or run_dir(spark, root, "change_dedup")
     counted = cut_lineage(ch.count_copies(_versions(spark, root)))
     columns = [c for c in counted.columns if c != "copies"]
     counted.select(*columns).write.mode("overwrite").parquet(f"{out}/changes")
@@ -43,18 +43,22 @@ def change_dedup(spark: SparkSession, root: str, out: str | None = None) -> Data
 
 
 def registry_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Merge the change feed into the stored studies table (a new snapshot of it)
-    and return the merged table. The first run starts from the cleaned studies."""
+    """Merge the change feed into the studies (a new snapshot of the stored table)
+    and return the merged table.
+
+    Every run starts from the current studies, so new studies and columns the
+    feed doesn't own are up to date. Versions that earlier runs applied take
+    part beside the feed's, so a feed may be delivered in pieces.
+    """
     out = out or output_dir(spark, root, "registry_upsert")
     table = SnapshotTable(spark, f"{out}/studies")
-    version = table.latest()
-    if version is None:
-        stored = read_clean(spark, root, "studies").withColumn(
-            "applied", F.lit(None).cast(APPLIED_TYPE))
-        version = 0
-    else:
-        stored = table.read(version)
-    latest = cut_lineage(ch.latest_versions(_deduped(spark, root)))
+    version = table.latest() or 0
+    stored = read_clean(spark, root, "studies").withColumn("applied", F.lit(None).cast(APPLIED_TYPE))
+    versions = _versions(spark, root).select("nct_id", "updated_at", "change_id", *ch.VERSION_FIELDS)
+    if version:
+        versions = versions.unionByName(table.read(version).where("applied is not null").select(
+            "nct_id", "applied.*", *ch.VERSION_FIELDS))
+    latest = cut_lineage(ch.latest_versions(versions))
     merged = ch.upsert_latest(stored, latest)
     path = table.write(version + 1, merged)
     return spark.read.parquet(path).drop("applied")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialguard.operators import trials as tr
 from trialguard.plans import common
-from trialguard.session import cut_lineage, output_dir
+from trialguard.session import cut_lineage, run_dir
 from trialguard.sources.csv import write_csv
 from trialguard.sources.registry import read_clean
 
@@ -72,7 +72,7 @@ def condition_report(spark: SparkSession, root: str, out: str | None = None) ->
     with a byte order mark. The three parts read the trials' titles and
     condition text, materialised once instead of assembling the trials three
     times."""
-    out = out or output_dir(spark, root, "condition_report")
+    out = out or run_dir(spark, root, "condition_report")
     trials = cut_lineage(common.trials(spark, root).select(
         "nct_id", "brief_title", "official_title", "conditions_text"))
     write_csv(tr.condition_categories(trials), f"{out}/condition_categories", single_file=True)

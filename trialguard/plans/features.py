@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trialguard.operators import features as fe
-from trialguard.operators import labels as lab
 from trialguard.plans import common
-from trialguard.session import output_dir
+from trialguard.session import run_dir
 from trialguard.sources.registry import read_clean
+from trialguard.vocab import FEATURES
 
 
 def criteria_features(spark: SparkSession, root: str) -> DataFrame:
@@ -18,15 +18,14 @@ def criteria_features(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the eighteen features per trial in model order and return them as written."""
-    out = out or output_dir(spark, root, "features")
+    out = out or run_dir(spark, root, "features")
     common.features(spark, root).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def attach_labels(spark: SparkSession, root: str) -> DataFrame:
     """The features of every trial with its safety label."""
-    return fe.attach_labels(common.features(spark, root),
-                            lab.safety_label(common.studies(spark, root)))
+    return common.labelled(spark, root).select("nct_id", *FEATURES, "label")
 
 
 def time_split(spark: SparkSession, root: str) -> DataFrame:

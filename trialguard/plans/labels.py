@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trialguard.operators import labels as lab
 from trialguard.operators import status as st
 from trialguard.plans import common
-from trialguard.session import output_dir
+from trialguard.session import run_dir
 
 
 def safety_label(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +43,7 @@ def label_statistics(spark: SparkSession, root: str) -> DataFrame:
 def label_feasibility_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Compare the 20- and 37-keyword schemes; writes the discovered safety words
     (top 20) and the missing-reason status mix."""
-    out = out or output_dir(spark, root, "label_feasibility_report")
+    out = out or run_dir(spark, root, "label_feasibility_report")
     studies = common.stopped_studies(spark, root)
     lab.safety_word_discovery(studies, k=20).coalesce(1).write.mode("overwrite") \
         .parquet(f"{out}/safety_word_discovery")
@@ -55,7 +55,7 @@ def label_feasibility_report(spark: SparkSession, root: str, out: str | None = N
 def label_definition(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Label every trial, write the label table and the rule record (JSON), and
     return the record."""
-    out = out or output_dir(spark, root, "label_definition")
+    out = out or run_dir(spark, root, "label_definition")
     studies = common.studies(spark, root)
     lab.safety_label(studies).write.mode("overwrite").parquet(f"{out}/labels")
     record = lab.label_definition(studies, common.features(spark, root))

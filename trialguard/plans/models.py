@@ -21,7 +21,7 @@ from trialguard.operators import models as mo
 from trialguard.operators import profile as pr
 from trialguard.operators import sampling as sa
 from trialguard.plans import common
-from trialguard.session import cut_lineage, output_dir
+from trialguard.session import cut_lineage, output_dir, run_dir
 from trialguard.sources import model_store
 from trialguard.sources.csv import write_csv
 from trialguard.sources.registry import read_clean
@@ -41,7 +41,7 @@ def _time_rows(spark: SparkSession, root: str, labelled: DataFrame | None = None
 
 def _random_rows(spark: SparkSession, root: str, labelled: DataFrame | None = None
                  ) -> DataFrame:
-    labelled = common.labelled(spark, root) if labelled is None else labelled
+    labelled = cut_lineage(common.labelled(spark, root)) if labelled is None else labelled
     return sa.stratified_split(labelled, 0.2, SEED)
 
 
@@ -139,13 +139,15 @@ def stacking_scores(train: DataFrame, test: DataFrame, folds: int = 5,
     other folds), a logistic meta-model on them, and meta scores of the test
     rows from base models fitted on all training rows."""
     folded = cut_lineage(sa.stratified_folds(train.drop("weight"), folds, SEED))
-    rests = {f: sa.balanced_weights(folded.filter(F.col("fold") != f).drop("fold"))
-             for f in range(folds)}
+    # each fold's scaler is refitted without it, so held-out rows stay unseen
+    scalers = {f: cut_lineage(sa.fit_scaler(folded.filter(F.col("fold") != f))) for f in range(folds)}
+    rests = {f: sa.balanced_weights(sa.apply_scaler(
+        folded.filter(F.col("fold") != f).drop("fold"), scalers[f])) for f in range(folds)}
     fitted = mo.run_concurrently({(f, n): (lambda f=f, n=n: mo.fit(n, rests[f], seed=SEED))
                           for f in range(folds) for n in mo.BASE_MODELS})
     parts = []
     for f in range(folds):
-        held = folded.filter(F.col("fold") == f).drop("fold")
+        held = sa.apply_scaler(folded.filter(F.col("fold") == f).drop("fold"), scalers[f])
         models = {n: fitted[(f, n)] for n in mo.BASE_MODELS}
         parts.append(mo.base_scores(models, held))
     oof = parts[0]
@@ -215,10 +217,10 @@ def shap_importance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _ranked(spark: SparkSession, root: str) -> DataFrame:
-    model, coefs, train, _ = _linear_fit(spark, root)
-    labelled = common.labelled(spark, root).select("nct_id", "label", *FEATURES)
-    scaler = sa.fit_scaler(_time_rows(spark, root).filter(F.col("split") == "train"))
-    rows = sa.apply_scaler(labelled, scaler)
+    labelled = cut_lineage(common.labelled(spark, root))
+    train, _, scaler = _prepared(_time_rows(spark, root, labelled))
+    coefs = dict(mo.coefficients(mo.fit("logistic_regression", train)))
+    rows = sa.apply_scaler(labelled.select("nct_id", "label", *FEATURES), scaler)
     return ex.importance_rank(ex.shap_importance(coefs, train, rows))
 
 
@@ -274,7 +276,7 @@ def time_split_study(spark: SparkSession, root: str, out: str | None = None) ->
     """The logistic model under a stratified random split and a 2021 time split;
     writes the year profiles, the split label distribution and the comparison.
     The labelled features feed seven outputs and are materialised once."""
-    out = out or output_dir(spark, root, "time_split_study")
+    out = out or run_dir(spark, root, "time_split_study")
     labelled = cut_lineage(common.labelled(spark, root))
     profiles = {
         "year_summary": pr.year_summary(labelled),
@@ -308,6 +310,7 @@ def ensemble_training(spark: SparkSession, root: str, out: str | None = None) ->
     train, test, scaler = _prepared(_random_rows(spark, root))
     fitted = mo.run_concurrently({n: (lambda n=n: mo.fit(n, train, seed=SEED)) for n in CANDIDATES})
     scored = {n: mo.score_rows(m, test) for n, m in fitted.items()}
+    scored["linear_svm"] = mo.margin_probability(scored["linear_svm"])
     w_scored, w_models, weights = weighted_ensemble_scores(train, test)
     scored["weighted_ensemble"] = w_scored
     base_full = {n: fitted[n] for n in mo.BASE_MODELS}
@@ -337,16 +340,14 @@ def ensemble_training(spark: SparkSession, root: str, out: str | None = None) ->
         model_store.save(spark, f"{out}/model", best, "stacking", scaler, base_full, meta=meta)
     else:
         model_store.save(spark, f"{out}/model", best, "single", scaler, {best: fitted[best]})
-    return spark.read.parquet(f"{out}/leaderboard")
+    return board
 
 
 def _bundle(spark: SparkSession, root: str) -> dict:
     path = output_dir(spark, root, "ensemble_training") + "/model"
-    try:
-        return model_store.load(spark, path)
-    except Exception:
+    if not model_store.exists(spark, path):
         ensemble_training(spark, root)
-        return model_store.load(spark, path)
+    return model_store.load(spark, path)
 
 
 def bundle_scores(bundle: dict, features: DataFrame) -> DataFrame:
@@ -359,7 +360,7 @@ def bundle_scores(bundle: dict, features: DataFrame) -> DataFrame:
         (name, model), = models.items()
         scored = mo.score_rows(model, z)
         if name == "linear_svm":
-            scored = scored.withColumn("score", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("score"))))
+            scored = mo.margin_probability(scored)
         return scored
     base = mo.base_scores(models, z)
     if bundle["kind"] == "weighted_ensemble":
@@ -389,7 +390,7 @@ def model_dashboard(spark: SparkSession, root: str, out: str | None = None) -> D
     """One-row summary of the saved best model on the stratified test rows;
     writes importance with descriptions, the ROC curve, correlations and
     distributions."""
-    out = out or output_dir(spark, root, "model_dashboard")
+    out = out or run_dir(spark, root, "model_dashboard")
     bundle = _bundle(spark, root)
     # the labelled features (the feature table plus the label) feed every part
     labelled = cut_lineage(common.labelled(spark, root))
@@ -414,7 +415,7 @@ def model_dashboard(spark: SparkSession, root: str, out: str | None = None) -> D
 
 def batch_scoring(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Score every trial with the saved scaler and best model and write the scores."""
-    out = out or output_dir(spark, root, "batch_scoring")
+    out = out or run_dir(spark, root, "batch_scoring")
     bundle = _bundle(spark, root)
     scored = bundle_scores(bundle, common.features(spark, root)).select(
         "nct_id", "score", (F.col("score") > 0.5).cast("int").alias("prediction"))

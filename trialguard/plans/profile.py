@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trialguard.operators import features as fe
 from trialguard.operators import profile as pr
 from trialguard.plans import common
-from trialguard.session import cut_lineage, output_dir
+from trialguard.session import cut_lineage, run_dir
 
 
 def feature_statistics(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +75,7 @@ def feature_drift_by_year(spark: SparkSession, root: str) -> DataFrame:
 def feature_profile_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Statistics and quality of every feature-table column; writes the statistics,
     quality and label-balance tables."""
-    out = out or output_dir(spark, root, "feature_profile_report")
+    out = out or run_dir(spark, root, "feature_profile_report")
     # the labelled table is the feature table plus one label column (same rows),
     # so one materialised copy serves every part
     labelled = cut_lineage(common.labelled(spark, root))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialguard.operators import trials as tr
 from trialguard.plans import common
-from trialguard.session import output_dir
+from trialguard.session import run_dir
 from trialguard.sources import registry
 from trialguard.sources.csv import read_csv, write_csv
 
@@ -14,14 +14,14 @@ from trialguard.sources.csv import read_csv, write_csv
 def registry_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validate and clean studies, conditions and eligibilities, write cleaned
     Parquet copies, and return the cleaned studies table as written."""
-    out = out or output_dir(spark, root, "registry")
+    out = out or run_dir(spark, root, "registry")
     paths = registry.ingest(spark, root, out)
     return spark.read.parquet(paths["studies"])
 
 
 def trial_assembly(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the trials table (one row per trial) and return it as written."""
-    out = out or output_dir(spark, root, "trials")
+    out = out or run_dir(spark, root, "trials")
     common.trials(spark, root).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -34,7 +34,7 @@ def conditions_text(spark: SparkSession, root: str) -> DataFrame:
 def csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the trials' ids and free-text columns as CSV with a byte order mark,
     and return the folder as read back."""
-    out = out or output_dir(spark, root, "csv_export")
+    out = out or run_dir(spark, root, "csv_export")
     cols = ["nct_id", "why_stopped", "conditions_text", "criteria"]
     write_csv(common.trials(spark, root).select(*cols), out, bom=True)
     return read_csv(spark, out)

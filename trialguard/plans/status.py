@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trialguard.operators import labels as lab
 from trialguard.operators import status as st
 from trialguard.plans import common
-from trialguard.session import output_dir
+from trialguard.session import run_dir
 from trialguard.sources.registry import read_clean
 
 
@@ -101,7 +101,7 @@ def stop_rate_by_phase(spark: SparkSession, root: str) -> DataFrame:
 
 def status_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The status report row; writes its detail tables as Parquet under ``out``."""
-    out = out or output_dir(spark, root, "status_report")
+    out = out or run_dir(spark, root, "status_report")
     studies = _studies(spark, root)
     stopped = common.stopped_studies(spark, root)
     details = {

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +78,12 @@ def output_dir(spark: SparkSession, input_root: str, job: str) -> str:
     return f"{base.rstrip('/')}/{tag}/{job}"
 
 
+def run_dir(spark: SparkSession, input_root: str, job: str) -> str:
+    """A new folder for one run of a job, so tables that earlier runs returned
+    stay readable."""
+    return f"{output_dir(spark, input_root, job)}/run-{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` and return it, so that several passes over it (model
     fits, multi-branch aggregates) read it once computed.
