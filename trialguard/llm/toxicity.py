@@ -34,7 +34,9 @@ LABELLED, UNLABELLED = 30_000, 10_000
 #: Words and word beginnings (of 4, 5 and 6 bytes) that may be evidence, and
 #: how many of these vote by themselves.
 FEATURES, VOTERS = 2048, 40
-ROUNDS, EPOCHS, PENALTY = 50, 2000, 1e-5
+#: Standard deviations by which a word must occur more often in toxic texts.
+CERTAIN = 3.5
+ROUNDS, EPOCHS, PENALTY = 50, 1000, 0.2
 THRESHOLD = 0.7
 
 _GAP = np.ones(256, bool)
@@ -135,8 +137,7 @@ def linear_model(text: np.ndarray, feature: np.ndarray, target: np.ndarray, size
         ahead = weights + 0.9 * speed
         score = ahead[-1] + np.bincount(text, ahead[feature], len(target))
         error = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - target
-        slope = np.append(np.bincount(feature, error[text], size), error.sum()) / spread ** 2
-        slope[:-1] += PENALTY * ahead[:-1]
+        slope = np.append(np.bincount(feature, error[text], size) + PENALTY * ahead[:-1], error.sum()) / spread ** 2
         speed = 0.9 * speed - slope
         weights += speed
     return weights
@@ -162,8 +163,9 @@ def score_toxicity(texts: DataFrame, documents: DataFrame, labels: DataFrame) ->
     counts = (sample.where("toxic >= 0").mapInArrow(_counted, "key long, toxic int, n long").groupBy("key")
               .agg(F.expr("coalesce(sum(n) filter (where toxic = 1), 0)").alias("a"),
                    F.expr("coalesce(sum(n) filter (where toxic = 0), 0)").alias("b")).where("a + b >= 3"))
-    strength = F.expr(f"(a - (a + b) * {toxic / max(1, toxic + other)}D) / sqrt(a + b)")
-    best = [r["key"] for r in counts.where("a > b").orderBy(F.desc(strength), "key").limit(FEATURES).collect()]
+    share = toxic / max(1, toxic + other)
+    strength = F.expr(f"(a - (a + b) * {share}D) / sqrt((a + b) * {max(share * (1 - share), 1e-9)}D)")
+    best = [r["key"] for r in counts.where(strength >= CERTAIN).orderBy(F.desc(strength), "key").limit(FEATURES).collect()]
     evidence = np.array(best, np.int64).view(np.uint64)
     lists = [next(features(pa.array([words])))[3][:len(words.split())] for words in INSULTS.values()]
     width = VOTERS + len(lists) + 2
