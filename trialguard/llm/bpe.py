@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -231,9 +232,9 @@ def decode(vocabulary: Vocabulary, ids: np.ndarray) -> bytes:
 
 
 def frequent_words(texts: DataFrame, special: dict[str, int]) -> list[bytes]:
-    """The most frequent words of all texts. Each task names those that make up
-    one part in ``LEXICON`` of its own words: a word with that share overall
-    has it in some task."""
+    """The most frequent words of all texts. Tasks count those that make up one
+    part in ``LEXICON`` of some piece of text: a word with that share overall
+    has it in some piece."""
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[bytes, int] = {}
@@ -242,7 +243,7 @@ def frequent_words(texts: DataFrame, special: dict[str, int]) -> list[bytes]:
             for _, _, data, starts, lengths, _, _, one, of in word_spans(batch.column(0), special):
                 total += len(starts)
                 many = np.bincount(of)
-                for k in np.flatnonzero((many > 1) & (lengths[one] <= LONGEST)):
+                for k in np.flatnonzero((many * LEXICON >= len(starts)) & (lengths[one] <= LONGEST)):
                     word = data[starts[one[k]]:starts[one[k]] + lengths[one[k]]].tobytes()
                     counts[word] = counts.get(word, 0) + int(many[k])
                 if len(counts) > 4 * LEXICON:
@@ -295,6 +296,36 @@ def with_token_ids(texts: DataFrame, tokenizer: str) -> DataFrame:
     return rest.mapInArrow(add, f"{kinds}, token_ids array<int>")
 
 
+def with_token_digests(texts: DataFrame, tokenizer: str) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256) per row: digests of the
+    whole text's ids, as little-endian unsigned 32-bit integers, and of the
+    text that the ids decode to. One pass encodes and decodes, so neither ids
+    nor texts leave the task."""
+    vocabulary = Vocabulary(tokenizer)
+    name = publish_lexicon(texts, vocabulary)
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def digests(data: bytes, ends: np.ndarray, clean: bool = False) -> pa.Array:
+        view = memoryview(data)
+        parts = (view[a:b] for a, b in zip(ends[:-1], ends[1:]))
+        return pa.array([sha256(str(p, "utf-8", "replace").encode() if clean else p).hexdigest() for p in parts],
+                        pa.string())
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = np.diff(shared.value.ends)
+        for batch in batches:
+            for i, j, ids, sizes in encode(shared.value, mapped_lexicon(name), batch.column(1)):
+                ends = np.append(0, np.cumsum(sizes))
+                texts = np.append(0, np.cumsum(size[ids]))[ends]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[i:j], pa.array(sizes), digests(ids.astype("<u4").tobytes(), 4 * ends),
+                     digests(decode(shared.value, ids), texts, clean=True)],
+                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return texts.select("doc_id", "text").mapInArrow(
+        add, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
 def with_decoded_text(rows: DataFrame, tokenizer: str) -> DataFrame:
     """The rows (with ``token_ids``) and ``decoded``, the text of those ids."""
     shared = rows.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer))

@@ -7,14 +7,10 @@ one row per document, vector, page or hit.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from trialguard.llm import bpe, languages, licences, minhash, mixing, scoring, storage, toxicity, vectors, warc
 
@@ -91,16 +87,7 @@ def tokenized_documents(spark: SparkSession, root: str, tokenizer: str | None =
     """Digests of each document's token ids and of the text they decode to.
     ``tokenizer`` defaults to the byte-level vocabulary in ``TOKENIZER_DIR``."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = bpe.with_token_ids(table(spark, root, "documents").select("doc_id", "text"), tokenizer)
-    return bpe.with_decoded_text(encoded.drop("text"), tokenizer).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-        _little_endian_digest("token_ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
-
-
-@F.pandas_udf(StringType())
-def _little_endian_digest(ids: pd.Series) -> pd.Series:
-    """SHA-256 of integers as little-endian unsigned 32-bit values."""
-    return ids.map(lambda x: hashlib.sha256(np.asarray(x, "<u4").tobytes()).hexdigest())
+    return bpe.with_token_digests(table(spark, root, "documents"), tokenizer)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
