@@ -43,19 +43,23 @@ def levels(counts: DataFrame, order: int, distinct: bool) -> pd.DataFrame:
     that are frequent enough: model, level, key, n, and ``all``, the sum of n
     over the context's bytes. With ``distinct``, shorter grams count how many
     different bytes precede them, otherwise how often they occur."""
-    level, found = counts.select("model", "key", "n"), None
+    level, found = counts.select("model", "key", "n"), []
     for k in range(order, -1, -1):
         if k < order:
             shorter = F.col("key").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1))
             n = F.count("*") if distinct else F.sum("n")
             level = keep(level.groupBy("model", shorter.alias("key")).agg(n.alias("n")), "grams")
         total = level.groupBy("model").agg(F.sum("n").alias("total"))
-        rows = (level.withColumn("all", F.expr(
-            "sum(n) over (partition by model, shiftrightunsigned(key, 8))"))
-            .join(F.broadcast(total), "model").where(f"n * {FINEST} >= total")
-            .select("model", F.lit(k).alias("level"), "key", "n", "all"))
-        found = rows if found is None else found.unionByName(rows)
-    return found.toPandas()
+        often = keep(level.join(F.broadcast(total), "model").where(f"n * {FINEST} >= total")
+                     .select("model", F.lit(k).alias("level"), "key", "n"), "frequent")
+        context = F.shiftrightunsigned("key", 8).alias("context")
+        wanted = often.select("model", context).distinct()
+        sums = (level.select("model", context, "n").join(F.broadcast(wanted), ["model", "context"])
+                .groupBy("model", "context").agg(F.sum("n").alias("all")).toPandas())
+        rows = often.toPandas()
+        rows["context"] = (rows.key.values.astype(np.uint64) >> np.uint64(8)).astype(np.int64)
+        found.append(rows.merge(sums, on=["model", "context"]).drop(columns="context"))
+    return pd.concat(found, ignore_index=True)
 
 
 class BackOff:

@@ -14,7 +14,9 @@ from trialguard.llm.grams import FINEST, BackOff, grams, levels
 from trialguard.llm.storage import keep
 from trialguard.llm.words import SortedHash, Tally, flat_text, pieces, word_hashes
 
-ORDER = 7
+ORDER = 6
+#: Bytes of text that a task counts or scores at a time.
+PIECE = 1 << 20
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -29,7 +31,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         data, offsets = flat_text(batch.column(0))
-        for i, j in pieces(offsets):
+        for i, j in pieces(offsets, PIECE):
             own = offsets[i:j + 1]
             part, own = data[own[0]:own[-1]], own - own[0]
             for model, keys in enumerate((word_hashes(part, own)[0], grams(part, own, ORDER)[0])):
@@ -48,7 +50,7 @@ def language_model_scores(documents: DataFrame, training: str) -> DataFrame:
     n_known, train_tokens, base_score and score. A null text is empty; with
     no training rows every byte is equally likely.
 
-    ``score`` is the code length of prediction by partial matching with seven
+    ``score`` is the code length of prediction by partial matching with six
     bytes of context: a byte not listed after a context escapes to the next
     shorter one, where the bytes already ruled out are excluded. The trie is
     counted over all training rows and holds the grams that make up at least
@@ -78,7 +80,7 @@ def language_model_scores(documents: DataFrame, training: str) -> DataFrame:
         model, frequent, value = shared.value
         for batch in batches:
             data, offsets = flat_text(batch.column(2))
-            for i, j in pieces(offsets):
+            for i, j in pieces(offsets, PIECE):
                 own = offsets[i:j + 1]
                 part, own = data[own[0]:own[-1]], own - own[0]
                 keys, bounds = grams(part, own, ORDER)

@@ -149,7 +149,7 @@ def firsts(keys: np.ndarray) -> np.ndarray:
 class Tally:
     """Counts of 64-bit keys, handed on whenever they fill a bounded space."""
 
-    def __init__(self, most: int = 2_000_000):
+    def __init__(self, most: int = 1_000_000):
         self.most, self.parts, self.held = most, [], 0
 
     def add(self, keys: np.ndarray) -> None:
