@@ -49,9 +49,11 @@ def levels(counts: DataFrame, order: int, distinct: bool) -> pd.DataFrame:
             shorter = F.col("key").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1))
             n = F.count("*") if distinct else F.sum("n")
             level = keep(level.groupBy("model", shorter.alias("key")).agg(n.alias("n")), "grams")
-        total = level.groupBy("model").agg(F.sum("n").alias("total"))
-        often = keep(level.join(F.broadcast(total), "model").where(f"n * {FINEST} >= total")
-                     .select("model", F.lit(k).alias("level"), "key", "n"), "frequent")
+        totals = level.groupBy("model").agg(F.sum("n").alias("total")).collect()
+        enough = F.lit(False)
+        for row in totals:
+            enough = enough | ((F.col("model") == row["model"]) & (F.col("n") * FINEST >= row["total"]))
+        often = keep(level.where(enough).select("model", F.lit(k).alias("level"), "key", "n"), "frequent")
         context = F.shiftrightunsigned("key", 8).alias("context")
         wanted = often.select("model", context).distinct()
         sums = (level.select("model", context, "n").join(F.broadcast(wanted), ["model", "context"])
