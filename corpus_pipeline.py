@@ -37,7 +37,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated so that languages reach their smoothed token shares."""
-    rated = mixing.mixing_rates(docs, "lang")
+    # Written first: a filter on the computed copies would repeat the classifier's work.
+    rated = keep(mixing.mixing_rates(docs, "lang"), "rated")
     return rated.where("mix_copies > 0").withColumn(
         "copy", F.explode(F.expr("sequence(1, mix_copies)"))).select(docs.columns)
 
