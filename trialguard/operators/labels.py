@@ -24,7 +24,8 @@ from trialguard.vocab import SAFETY_20, SAFETY_37, SAFETY_SEEDS, STOPPED
 def label_column(status: str = "overall_status", reason: str = "why_stopped",
                  keywords=SAFETY_20, statuses=STOPPED) -> F.Column:
     """1 when the status is a stopped code and the reason names a keyword, else 0."""
-    hit = F.col(status).isin(list(statuses)) & contains_any(F.lower(F.col(reason)), keywords)
+    hit = F.col(status).isin(list(statuses)) & contains_any(
+        F.lower(F.col(reason)), [k.lower() for k in keywords])
     return F.coalesce(hit, F.lit(False)).cast("int")
 
 
@@ -110,14 +111,14 @@ def label_scheme_comparison(studies: DataFrame) -> DataFrame:
                       pct(F.col("without_reason"), F.col("stopped")).alias("lost_pct"))
 
 
-def label_statistics(studies: DataFrame, feature_ids: DataFrame) -> DataFrame:
+def label_statistics(studies: DataFrame, feature_ids: DataFrame, keywords=SAFETY_20) -> DataFrame:
     """Label counts over all studies and over the studies that have a feature row.
 
     ``feature_ids`` holds the nct_id of every feature row. The membership test
     is a left join on nct_id against the distinct feature ids.
     """
     ids = feature_ids.select("nct_id").distinct().withColumn("__merged", F.lit(True))
-    rows = (with_safety_label(studies)
+    rows = (with_safety_label(studies, keywords)
             .select("nct_id", "overall_status", "why_stopped", "label")
             .join(ids, "nct_id", "left"))
     merged = F.col("__merged").isNotNull()
@@ -136,17 +137,19 @@ def label_statistics(studies: DataFrame, feature_ids: DataFrame) -> DataFrame:
                       "stopped", "merged", "merged_positives", "merged_negatives")
 
 
-def label_definition(studies: DataFrame, feature_ids: DataFrame,
-                     keywords=SAFETY_20) -> DataFrame:
+METHOD = ("A trial is high risk (label 1) when its status is a stopped code and its "
+          "lowercased stop reason contains a safety keyword; otherwise 0.")
+CRITERIA = ("overall_status in " + ", ".join(STOPPED),
+            "why_stopped contains a safety keyword (case-insensitive substring)")
+
+
+def label_definition(studies: DataFrame, feature_ids: DataFrame, keywords=SAFETY_20,
+                     method: str = METHOD, criteria=CRITERIA) -> DataFrame:
     """The label rule as one record with its label counts before and after the merge."""
-    stats = label_statistics(studies, feature_ids)
+    stats = label_statistics(studies, feature_ids, keywords)
     return stats.select(
-        F.lit("A trial is high risk (label 1) when its status is a stopped code and its "
-              "lowercased stop reason contains a safety keyword; otherwise 0.")
-        .alias("label_definition_method"),
-        F.array(F.lit("overall_status in " + ", ".join(STOPPED)),
-                F.lit("why_stopped contains a safety keyword (case-insensitive substring)"))
-        .alias("high_risk_criteria"),
+        F.lit(method).alias("label_definition_method"),
+        F.array(*[F.lit(c) for c in criteria]).cast("array<string>").alias("high_risk_criteria"),
         F.array(*[F.lit(k) for k in keywords]).alias("safety_keywords"),
         F.col("studies").alias("total_studies"),
         F.col("positives").alias("high_risk_studies"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialguard.operators import labels as lab
 from trialguard.operators import status as st
+from trialguard.operators.rules import parse_rules, rule_document
 from trialguard.plans import common
 from trialguard.session import run_dir
 
@@ -59,5 +60,6 @@ def label_definition(spark: SparkSession, root: str, out: str | None = None) ->
     studies = common.studies(spark, root)
     lab.safety_label(studies).write.mode("overwrite").parquet(f"{out}/labels")
     record = lab.label_definition(studies, common.features(spark, root))
-    record.coalesce(1).write.mode("overwrite").json(f"{out}/label_definition")
-    return spark.read.schema(record.schema).json(f"{out}/label_definition")
+    record.select(rule_document()).coalesce(1).write.mode("overwrite").text(f"{out}/label_definition")
+    written = spark.read.text(f"{out}/label_definition").withColumnRenamed("value", "document")
+    return parse_rules(written).select("rule.*").select(record.columns)

@@ -11,11 +11,13 @@ from trialguard.sources import registry
 from trialguard.sources.csv import read_csv, write_csv
 
 
-def registry_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def registry_ingest(spark: SparkSession, root: str, out: str | None = None,
+                    text: bool = False) -> DataFrame:
     """Validate and clean studies, conditions and eligibilities, write cleaned
-    Parquet copies, and return the cleaned studies table as written."""
+    Parquet copies, and return the cleaned studies table as written. With
+    ``text``, the folder holds the registry's pipe-delimited text export."""
     out = out or run_dir(spark, root, "registry")
-    paths = registry.ingest(spark, root, out)
+    paths = registry.ingest(spark, root, out, text=text)
     return spark.read.parquet(paths["studies"])
 
 

@@ -146,13 +146,16 @@ def read_clean(spark: SparkSession, root: str, name: str,
 
 
 def ingest(spark: SparkSession, root: str, out: str,
-           tables=("studies", "conditions", "eligibilities")) -> dict[str, str]:
+           tables=("studies", "conditions", "eligibilities"), text: bool = False) -> dict[str, str]:
     """Validate and clean the raw registry tables and write cleaned Parquet copies.
 
+    With ``text``, the folder holds the registry's pipe-delimited export, one
+    ``<table>.txt`` per table, whose quoted values may span lines.
     Every table is validated before anything is written, so a bad export
     leaves no partial output. Returns the written path of each table.
     """
-    cleaned = {name: read_clean(spark, root, name) for name in tables}
+    cleaned = {name: read_export(spark, f"{root.rstrip('/')}/{name}.txt", name, multiline=True) if text
+               else read_clean(spark, root, name) for name in tables}
     paths = {}
     for name, df in cleaned.items():
         path = f"{out.rstrip('/')}/{name}"
@@ -202,8 +205,11 @@ def read_export(spark: SparkSession, path: str, name: str, sep: str = "|",
     missing = [c for c in REQUIRED.get(name, ()) if c not in present]
     if missing:
         raise SchemaError(f"missing required column(s): {', '.join(missing)}")
+    # timestamps without a zone are in UTC, whatever the session's zone
+    utc = "coalesce(try_cast(concat(`{0}`, '+00:00') AS timestamp), try_cast(`{0}` AS timestamp))"
     typed = raw.select([
-        (F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})") if f.name in present
+        (F.expr(utc.format(f.name) if isinstance(f.dataType, T.TimestampType)
+                else f"try_cast(`{f.name}` AS {f.dataType.simpleString()})") if f.name in present
          else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in schema.fields
     ])
