@@ -37,7 +37,9 @@ def test_components_of_chains_stars_and_loops(spark):
     assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("slice_size", [minhash.SLICE, 3])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, slice_size):
+    monkeypatch.setattr(minhash, "SLICE", slice_size)
     rng, rows = random.Random(1), [(1, None), (2, ""), (3, " \t\n"), (4, "One two"), (5, "one  TWO"), (6, "one")]
     for group in range(6):
         base = _prose(group, 80).split()
