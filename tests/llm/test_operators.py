@@ -155,6 +155,16 @@ def test_licences_need_their_sentences_in_order(spark):
     assert found == {0: ["CC-BY-NC-4.0"], 1: ["MIT"], 2: [], 3: [], 4: [], 5: [], 6: ["MIT"]}
 
 
+def test_licence_lines_need_no_stop_before_them(spark):
+    grant = licences.SENTENCES["mit-grant"].replace(" and ", "\nand ").replace(" the ", "\n  the ")
+    texts = ["mika terlo\nLicensed under CC BY-NC 4.0.", "mika\r\nLicensed under CC BY 4.0\r\nterlo",
+             f"Copyright kalo\n{grant}\n\n{licences.SENTENCES['mit-condition']}",
+             "It was never licensed under CC BY 4.0.", "Licensed under CC BY 4.0 or not."]
+    rows = spark.createDataFrame(list(enumerate(texts)), TEXTS)
+    found = {r.doc_id: r.licences for r in licences.scan_licences(rows).collect()}
+    assert found == {0: ["CC-BY-NC-4.0"], 1: ["CC-BY-4.0"], 2: ["MIT"], 3: [], 4: []}
+
+
 def test_every_licence_rule_can_match(spark):
     texts = [(i, "\n".join(licences.SENTENCES[s] for s in rule), name)
              for i, (name, rule) in enumerate((n, r) for n, rules in licences.RULES.items() for r in rules)]

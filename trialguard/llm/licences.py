@@ -53,26 +53,26 @@ RULES = {
 }
 #: Every known sentence holds one of these, so other texts need no splitting.
 ANCHORS = ("licen", "permission", "warranty", "redistribut")
-#: Sentences end at a stop before white space, at a blank line, or at a line
-#: break before a capital that starts a sentence after a stop or colon.
-SENTENCE_END = r"(?<=[.!?:])\s+|\n\s*\n"
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower-case letters and digits with single spaces between words."""
-    return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+def normalised(text: Column) -> Column:
+    """Lower-case letters and digits. Stops before white space and line breaks
+    are line breaks, anything else between words is a space, so that comment
+    signs and indents don't matter."""
+    stops = F.regexp_replace(F.lower(text), r"[.!?:](?=\s|$)|\r", "\n")
+    return F.regexp_replace(stops, r"[^a-z0-9\n]+", " ")
 
 
 def _known() -> dict[str, str]:
-    """Normalised pieces of the known sentences (a sentence that itself holds
-    an inner stop is several pieces); the last piece carries the identifier."""
-    clean = lambda s: re.sub("[^a-z0-9]+", " ", s.lower()).strip()
-    return {clean(re.split(SENTENCE_END, s)[-1]): name for name, s in SENTENCES.items()}
+    """Identifiers by the known sentences' words, longer sentences first."""
+    words = {" ".join(re.findall("[a-z0-9]+", s.lower())): name for name, s in SENTENCES.items()}
+    return dict(sorted(words.items(), key=lambda known: -len(known[0])))
 
 
 def scan_licences(texts: DataFrame) -> DataFrame:
     """The rows with two more columns: ``licence_sentences``, identifiers of
     the known sentences in order, and ``licences``, those whose rule matches.
+    A sentence starts and ends at a stop or line break and may be wrapped.
     Both are empty for null texts. Existing columns of these names are replaced.
 
     Everything is computed within the row, so nothing is shuffled and neither
@@ -82,8 +82,9 @@ def scan_licences(texts: DataFrame) -> DataFrame:
     hinted = F.lit(False)
     for anchor in ANCHORS:
         hinted = hinted | lower.contains(anchor)
-    found = F.filter(F.transform(F.split("text", SENTENCE_END), lambda s: known[normalised(s)]),
-                     lambda name: name.isNotNull())
+    sentence = "|".join(_known()).replace(" ", r"[ \n]+")
+    found = F.transform(F.regexp_extract_all(normalised(F.col("text")), F.lit(rf"(?:^|\n) ?({sentence})(?= ?(?:\n|$))")),
+                        lambda s: known[F.regexp_replace(s, r"[ \n]+", " ")])
     none = F.array().cast("array<string>")
     rows = texts.withColumn("licence_sentences", F.coalesce(F.when(hinted, found), none))
     sequence = F.concat(F.lit(" "), F.array_join("licence_sentences", " "), F.lit(" "))
