@@ -165,6 +165,54 @@ def test_licence_lines_need_no_stop_before_them(spark):
     assert found == {0: ["CC-BY-NC-4.0"], 1: ["CC-BY-4.0"], 2: ["MIT"], 3: [], 4: []}
 
 
+#: As the licences' own texts word and wrap them.
+PUBLISHED = {
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.""",
+    "GPL-3.0": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.""",
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.""",
+}
+
+
+@pytest.mark.parametrize("sign", ["", "# ", " * ", "// "])
+def test_published_licence_texts(spark, sign):
+    texts = [(i, "Copyright kalo\n" + "\n".join(sign + line for line in text.split("\n")), name)
+             for i, (name, text) in enumerate(PUBLISHED.items())]
+    rows = licences.scan_licences(spark.createDataFrame(texts, f"{TEXTS}, name string")).collect()
+    assert all(r.licences == [r.name] for r in rows)
+
+
 def test_every_licence_rule_can_match(spark):
     texts = [(i, "\n".join(licences.SENTENCES[s] for s in rule), name)
              for i, (name, rule) in enumerate((n, r) for n, rules in licences.RULES.items() for r in rules)]
