@@ -245,6 +245,32 @@ def test_word_baseline_and_byte_model(spark):
             len(words), sum(counts[w] > 0 for w in words), total)
 
 
+def test_byte_model_keeps_contexts_of_rare_texts_in_a_large_corpus(spark):
+    common, rare = _prose(1, 3000), "Zygomorphic quartz vexed jumping fjords. " + _prose(2, 20)
+    rows = [(i, common) for i in range(60)] + [(100, rare), (101, rare), (102, "Zygotes vex quarks; " + common[:50])]
+    found = {r.doc_id: r.score for r in scoring.language_model_scores(
+        spark.createDataFrame(rows, TEXTS), "doc_id <= 100").collect()}
+    after = defaultdict(Counter)
+    for text, copies in ((common, 60), (rare, 1)):
+        line = b"\xff" * 6 + text.encode() + b"\xff"
+        for i in range(6, len(line)):
+            for k in range(7):
+                after[line[i - k:i]][line[i]] += copies
+
+    def chance(context, byte):
+        seen, shorter = after.get(context), lambda b: chance(context[1:], b) if context else 1 / 256
+        if not seen:
+            return shorter(byte)
+        if byte in seen:
+            return (seen[byte] - 0.5) / seen.total()
+        return 0.5 * len(seen) / seen.total() * shorter(byte) / (1 - sum(map(shorter, seen)))
+
+    for i, text in rows[-3:]:
+        line = b"\xff" * 6 + text.encode() + b"\xff"
+        want = sum(math.log10(chance(line[k - 6:k], line[k])) for k in range(6, len(line)))
+        assert found[i] == pytest.approx(want, rel=1e-4)
+
+
 @pytest.mark.parametrize("exclusion", [True, False])
 def test_back_off_models_sum_to_one(spark, exclusion):
     data = np.frombuffer(_prose(0, 300).encode(), np.uint8)

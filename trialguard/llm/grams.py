@@ -64,6 +64,19 @@ def levels(counts: DataFrame, order: int, distinct: bool) -> pd.DataFrame:
     return pd.concat(found, ignore_index=True)
 
 
+def all_levels(keys: np.ndarray, n: np.ndarray, order: int, shortest: int = 0) -> pd.DataFrame:
+    """What ``levels`` lists, of one model and from counts in memory: every gram
+    of ``order`` down to ``shortest``, however rare."""
+    found = []
+    for k in range(order, shortest - 1, -1):
+        keys, at = np.unique(keys & np.uint64((1 << 8 * (k + 1)) - 1), return_inverse=True)
+        n = np.bincount(at, n, len(keys))
+        _, of = np.unique(keys >> np.uint64(8), return_inverse=True)
+        found.append(pd.DataFrame({"model": 0, "level": k, "key": keys.view(np.int64), "n": n,
+                                   "all": np.bincount(of, n)[of] if len(keys) else n}))
+    return pd.concat(found, ignore_index=True)
+
+
 class BackOff:
     """log10 probabilities of bytes in context, for one or more models at once.
 
