@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +107,25 @@ def test_vector_links_and_neighbours_match_brute_force(spark, monkeypatch):
     assert hits >= 0.9 * 5 * len(range(0, good, 20))
 
 
+def test_neighbours_beside_a_large_group_of_near_copies(spark):
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal((6000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[::3] = x[0] + 0.16 * x[::3]
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(x)), "embedding": x.tolist()}))
+    got = defaultdict(set)
+    for r in vectors.nearest(table, table.where("vec_id % 20 = 0")).collect():
+        got[r.query_id].add(r.vec_id)
+    recall = {}
+    for i in range(0, len(x), 20):
+        score = x @ x[i]
+        score[i] = -2
+        recall[i] = len(got[i] & set(np.argsort(-score)[:20].tolist())) / 20
+    assert np.mean(list(recall.values())) >= 0.9
+    assert np.mean([r for i, r in recall.items() if i % 3]) >= 0.9
+
+
 def test_bpe_equals_the_tokenizers_library(spark, tokenizer):
     tokenizers = pytest.importorskip("tokenizers")
     texts = [None, "", " ", "a<|endoftext|> b  <|endoftext|>", "aaaaaaaaaaaa bbbb\n\n  x", "don't 12345 \t é漢字🎉🎉",

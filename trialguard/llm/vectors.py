@@ -20,6 +20,8 @@ PER_FILTER, BLOCK = 500, 1024
 MARGIN = 0.12
 
 PIVOTS, PREFIX, SHARD, QUERIES = 256, 64, 8192, 2048
+#: Vectors that pivots are chosen from.
+CANDIDATES = 4096
 #: Share of each shard, nearest by footrule distance, that is compared exactly.
 #: Measured recall of the 20 nearest is 0.97 on directionless vectors.
 RERANK = 0.2
@@ -134,6 +136,17 @@ def near_identical(vectors: DataFrame) -> DataFrame:
                     F.coalesce("component_id", "vec_id").alias("component_id")))
 
 
+def _spread(x: np.ndarray) -> np.ndarray:
+    """Up to ``PIVOTS`` of the vectors, each the one least like those before it,
+    so that a large group of near copies gets no more than its share of space."""
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    picked, nearest_pick = [0], unit @ unit[0]
+    while len(picked) < min(PIVOTS, len(x)):
+        picked.append(int(nearest_pick.argmin()))
+        nearest_pick = np.maximum(nearest_pick, unit @ unit[picked[-1]])
+    return x[picked]
+
+
 def _weights(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """Per vector, its nearest pivots and how far before the prefix's end each ranks."""
     depth = min(PREFIX, len(pivots))
@@ -148,8 +161,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     other vectors found, by inner product in double precision, ties to the
     smaller vec_id. Null, zero and non-finite vectors take no part.
 
-    A vector is represented by the order of its nearest pivots (a bounded
-    sample of the vectors) and posted under each. A query adds up, over the
+    A vector is represented by the order of its nearest pivots (vectors of a
+    bounded sample that differ most from each other) and posted under each. A query adds up, over the
     posting lists of its own pivots, what two orders have in common, which
     ranks a shard's vectors by footrule distance; the nearest fifth, and at
     least ``k`` + 1, are compared exactly. Queries and index meet in blocks of fixed
@@ -160,7 +173,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     distinct = keep(good.withColumn("copy", F.expr(
         "row_number() over (partition by embedding order by vec_id)")).where(f"copy <= {k + 1}"), "index")
     sample = [r[0] for r in distinct.where("copy = 1").orderBy(F.xxhash64("vec_id"), "vec_id")
-              .select("embedding").limit(PIVOTS).collect()]
+              .select("embedding").limit(CANDIDATES).collect()]
+    spread = {width: _spread(_matrix([p for p in sample if len(p) == width])) for width in set(map(len, sample))}
     asked = usable(queries.select("vec_id", "embedding"))
     shards = max(1, math.ceil(distinct.count() / SHARD))
     blocks = max(1, math.ceil(asked.count() / QUERIES))
@@ -173,8 +187,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                 continue
             part = part.sort_values("vec_id")
             ids, x, q = part.vec_id.values, _matrix(part.embedding), _matrix(mine.embedding)
-            own = [p for p in sample if len(p) == width]
-            pivots = _matrix(own) if own else x[:1]
+            pivots = spread.get(width, x[:1])
             near = _weights(x, pivots)
             lists = [(i := np.flatnonzero(near[:, p]), near[i, p]) for p in range(len(pivots))]
             most = min(len(ids), max(k + 1, math.ceil(RERANK * len(ids))))
