@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialguard.llm import bpe, languages, licences, minhash, mixing, scoring, storage, toxicity, vectors, warc
+from trialguard.llm import (bpe, languages, lengths, licences, minhash, mixing, scoring, storage, toxicity, vectors,
+                            warc)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -97,3 +98,10 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     found = toxicity.score_toxicity(documents, documents, labels)
     return found.select("doc_id", "held_out", F.col("toxicity").alias("score"),
                         F.col("toxic").cast("int").alias("predicted"))
+
+
+def document_token_counts(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Each document's size in bytes and tokens, and how much of it fits 512
+    tokens. ``tokenizer`` defaults to the byte-level vocabulary in ``TOKENIZER_DIR``."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return lengths.token_counts(table(spark, root, "documents"), tokenizer)
