@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialguard.llm import (bpe, languages, lengths, licences, minhash, mixing, scoring, storage, toxicity, vectors,
-                            warc)
+from trialguard.llm import (bpe, languages, lengths, licences, minhash, mixing, resampling, scoring, storage,
+                            toxicity, vectors, warc)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -105,3 +105,8 @@ def document_token_counts(spark: SparkSession, root: str, tokenizer: str | None
     tokens. ``tokenizer`` defaults to the byte-level vocabulary in ``TOKENIZER_DIR``."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return lengths.token_counts(table(spark, root, "documents"), tokenizer)
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn towards the word use of the benchmark."""
+    return resampling.resample(table(spark, root, "documents"), table(spark, root, "benchmark"))
