@@ -249,22 +249,3 @@ def test_sampled_shap_values_add_up_to_the_tree_models_score(spark):
     for r in totals.itertuples():
         assert abs(r.total - (logit[r.nct_id] - logit["mean"])) < 1e-9
         assert abs(prob_totals[r.nct_id] - (clipped[r.nct_id] - clipped["mean"])) < 1e-12
-
-
-def test_dashboard_importance_of_a_tree_model_is_its_mean_sampled_contribution(spark, small_dir):
-    from trialguard.operators import explain as ex
-    from trialguard.plans import common
-    from trialguard.plans import models as pm
-    from trialguard.vocab import FEATURES
-    train, _, scaler = pm._prepared(pm._time_rows(spark, small_dir))
-    forest = mo.fit("random_forest", train, seed=42)
-    got = pm._bundle_importance({"models": {"random_forest": forest}, "scaler": scaler},
-                                spark, small_dir).toPandas()
-    z = sa.apply_scaler(common.labelled(spark, small_dir).select("nct_id", "label", *FEATURES),
-                        scaler)
-    zeros = spark.range(1).select(*[F.lit(0.0).alias(f"__m_{f}") for f in FEATURES])
-    values = ex.sampled_shap_values(forest, z, zeros, seed=42, log_odds=False).toPandas()
-    want = values.assign(a=values["contribution"].abs()).groupby("feature")["a"].mean()
-    assert sorted(got["feature"]) == sorted(FEATURES)
-    for r in got.itertuples():
-        assert abs(r.importance - want[r.feature]) < 1e-12

@@ -153,3 +153,15 @@ def weighted_score(weights: dict) -> F.Column:
     for name, w in weights.items():
         total = total + F.lit(float(w)) * F.col(name)
     return total
+
+
+def ensemble_score(df: DataFrame, models: dict, weights: dict | None = None, meta=None,
+                   features=FEATURES) -> DataFrame:
+    """``df`` with ``score`` of a whole ensemble: every member scores each row,
+    then ``meta`` (a model over the members' scores) or, without one, the
+    weighted mean combines them. All in one projection; other columns stay."""
+    out = df
+    for name, model in models.items():
+        out = class1_score(model, out, features).withColumnRenamed("score", name)
+    out = out.withColumn("score", weighted_score(weights)) if meta is None else class1_score(meta, out, list(models))
+    return out.drop(*models)

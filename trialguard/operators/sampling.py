@@ -76,6 +76,14 @@ def apply_scaler(df: DataFrame, scaler: DataFrame, features=FEATURES) -> DataFra
     return joined.select(*keep, *zs)
 
 
+def chained_scaler(first: DataFrame, second: DataFrame, features=FEATURES) -> DataFrame:
+    """The scaler that does what ``first`` and then ``second`` do."""
+    both = with_scalars(first, second.select(*[F.col(c).alias(f"__{c}") for c in second.columns]))
+    return both.select(*[c for f in features for c in (
+        (F.col(f"mean_{f}") + F.col(f"std_{f}") * F.col(f"__mean_{f}")).alias(f"mean_{f}"),
+        (F.col(f"std_{f}") * F.col(f"__std_{f}")).alias(f"std_{f}"))])
+
+
 def standardize(rows: DataFrame, features=FEATURES) -> DataFrame:
     """Z-scores of train and test rows (``split``) with training statistics only."""
     scaler = fit_scaler(rows.filter(F.col("split") == "train"), features)

@@ -10,6 +10,8 @@ training rows only.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from trialguard.operators import metrics as me
 from trialguard.operators import models as mo
 from trialguard.operators import profile as pr
 from trialguard.operators import sampling as sa
+from trialguard.operators.tree_shap import tree_importance
 from trialguard.plans import common
 from trialguard.session import cut_lineage, output_dir, run_dir
 from trialguard.sources import model_store
@@ -111,11 +114,15 @@ def smote(spark: SparkSession, root: str) -> DataFrame:
 
 # --- ensembles -----------------------------------------------------------------
 
-def weighted_ensemble_scores(train: DataFrame, test: DataFrame) -> tuple[DataFrame, dict, dict]:
+def weighted_ensemble_scores(train: DataFrame, test: DataFrame
+                             ) -> tuple[DataFrame, dict, dict, DataFrame]:
     """Base models fitted on training rows less a stratified validation share;
-    weights are validation AUCs over their sum. Returns (test scores, models,
-    weights)."""
+    weights are validation AUCs over their sum. The models' scaler is fitted
+    without the validation rows too. Returns (test scores, models, weights,
+    scaler)."""
     inner = sa.stratified_split(train.drop("weight"), 0.2, SEED)
+    scaler = cut_lineage(sa.fit_scaler(inner.filter(F.col("split") == "train")))
+    inner = sa.apply_scaler(inner, scaler)
     fit_rows = sa.balanced_weights(inner.filter(F.col("split") == "train").drop("split"))
     valid = inner.filter(F.col("split") == "test").drop("split")
     fit_rows = cut_lineage(fit_rows)
@@ -128,9 +135,8 @@ def weighted_ensemble_scores(train: DataFrame, test: DataFrame) -> tuple[DataFra
         weights = {k: usable.get(k, 0.0) / total for k in models}
     else:
         weights = {k: 1.0 / len(models) for k in models}
-    scored = mo.base_scores(models, test).select(
-        "nct_id", "label", mo.weighted_score(weights).alias("score"))
-    return scored, models, weights
+    scored = mo.ensemble_score(sa.apply_scaler(test, scaler), models, weights)
+    return scored.select("nct_id", "label", "score"), models, weights, scaler
 
 
 def stacking_scores(train: DataFrame, test: DataFrame, folds: int = 5,
@@ -256,6 +262,35 @@ def sampled_shap_values(spark: SparkSession, root: str, permutations: int = 10)
                                   log_odds=False)
 
 
+TREE_MODELS = ("random_forest", "gradient_boosting", "subsampled_boosting")
+
+
+def tree_model_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Per tree model and feature, the mean absolute exact Shapley contribution
+    to the model's output over the stratified split's test rows."""
+    train, test, _ = _prepared(_random_rows(spark, root))
+    means = cut_lineage(ex.feature_means(train))
+    fitted = mo.run_concurrently({n: (lambda n=n: mo.fit(n, train, seed=SEED)) for n in TREE_MODELS})
+    parts = [tree_importance(model, test, means).select(F.lit(name).alias("model"), "feature", "importance")
+             for name, model in fitted.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def ensemble_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Features ranked by their mean absolute Shapley contribution to the final
+    score of each whole ensemble over the stratified split's test rows."""
+    train, test, _ = _prepared(_random_rows(spark, root))
+    _, w_models, weights, w_scaler = weighted_ensemble_scores(train, test)
+    _, s_models, meta = stacking_scores(train, test)
+    ensembles = {
+        "weighted_ensemble": ({"models": w_models, "weights": weights, "meta": None},
+                              sa.apply_scaler(train, w_scaler), sa.apply_scaler(test, w_scaler)),
+        "stacking": ({"models": s_models, "weights": None, "meta": meta}, train, test)}
+    parts = [ex.importance_rank(model_contributions({"kind": name, **bundle}, *rows)).select(
+        F.lit(name).alias("model"), "feature", "importance", "rank") for name, (bundle, *rows) in ensembles.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def local_explanations(spark: SparkSession, root: str, samples: int = 100) -> DataFrame:
     """Local linear explanations of the logistic model for every high-risk test
     trial (score above 0.5), one row per trial and feature."""
@@ -311,7 +346,7 @@ def ensemble_training(spark: SparkSession, root: str, out: str | None = None) ->
     fitted = mo.run_concurrently({n: (lambda n=n: mo.fit(n, train, seed=SEED)) for n in CANDIDATES})
     scored = {n: mo.score_rows(m, test) for n, m in fitted.items()}
     scored["linear_svm"] = mo.margin_probability(scored["linear_svm"])
-    w_scored, w_models, weights = weighted_ensemble_scores(train, test)
+    w_scored, w_models, weights, w_scaler = weighted_ensemble_scores(train, test)
     scored["weighted_ensemble"] = w_scored
     base_full = {n: fitted[n] for n in mo.BASE_MODELS}
     s_scored, _, meta = stacking_scores(train, test, full_models=base_full)
@@ -335,7 +370,8 @@ def ensemble_training(spark: SparkSession, root: str, out: str | None = None) ->
         "recall double, precision double, f1 double, accuracy double, is_best boolean")
     board.coalesce(1).write.mode("overwrite").parquet(f"{out}/leaderboard")
     if best == "weighted_ensemble":
-        model_store.save(spark, f"{out}/model", best, "weighted_ensemble", scaler, w_models, weights)
+        model_store.save(spark, f"{out}/model", best, "weighted_ensemble",
+                         sa.chained_scaler(scaler, w_scaler), w_models, weights)
     elif best == "stacking":
         model_store.save(spark, f"{out}/model", best, "stacking", scaler, base_full, meta=meta)
     else:
@@ -362,28 +398,28 @@ def bundle_scores(bundle: dict, features: DataFrame) -> DataFrame:
         if name == "linear_svm":
             scored = mo.margin_probability(scored)
         return scored
-    base = mo.base_scores(models, z)
-    if bundle["kind"] == "weighted_ensemble":
-        return base.select("nct_id", "label", mo.weighted_score(bundle["weights"]).alias("score"))
-    return mo.score_rows(bundle["meta"], base, features=list(models))
-
-
-def _bundle_importance(bundle: dict, spark: SparkSession, root: str,
-                       labelled: DataFrame | None = None) -> DataFrame:
-    """Importance of the stored model over the labelled trials: mean absolute
-    linear contributions of its logistic member when it has one, else the
-    mean absolute sampled Shapley contributions of its single model to its
-    score (class-1 probability, or an SVM's margin). The stored scaler was fitted on the training rows, whose standardized means
-    are 0, so the background is the zero vector."""
-    models = bundle["models"]
-    labelled = common.labelled(spark, root) if labelled is None else labelled
-    z = sa.apply_scaler(labelled.select("nct_id", "label", *FEATURES), bundle["scaler"])
-    if "logistic_regression" in models:
-        coefs = dict(mo.coefficients(models["logistic_regression"]))
-        return ex.shap_importance(coefs, None, z, means={f: 0.0 for f in FEATURES})
-    (name, model), = list(models.items())[:1]
-    zeros = spark.range(1).select(*[F.lit(0.0).alias(f"__m_{f}") for f in FEATURES])
-    return ex.sampled_shap_importance(model, z, zeros, seed=SEED, log_odds=False)
+    return mo.ensemble_score(z, models, bundle["weights"], bundle["meta"]).select("nct_id", "label", "score")
+
+
+def model_contributions(bundle: dict, train: DataFrame, rows: DataFrame) -> DataFrame:
+    """(feature, importance): the mean absolute contribution of each feature to
+    the model's own output over ``rows``, against the means of the ``train``
+    rows, both scaled for the model.
+
+    Linear models: coefficient times distance from the mean. Tree models: exact
+    Shapley values. Ensembles: Shapley values of the final score, every member
+    included, from sampled feature orders.
+    """
+    means = cut_lineage(ex.feature_means(train))
+    if bundle["kind"] != "single":
+        def output(points: DataFrame) -> DataFrame:
+            return mo.ensemble_score(points, bundle["models"], bundle["weights"], bundle["meta"])
+        return ex.mean_contribution(ex.sampled_contributions(output, rows, means, seed=SEED))
+    (model,) = bundle["models"].values()
+    if hasattr(model, "coefficients"):
+        coefs = dict(mo.coefficients(model))
+        return ex.shap_importance(coefs, None, rows, means={f: means.first()[f"__m_{f}"] for f in FEATURES})
+    return tree_importance(model, rows, means)
 
 
 def model_dashboard(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -394,9 +430,11 @@ def model_dashboard(spark: SparkSession, root: str, out: str | None = None) -> D
     bundle = _bundle(spark, root)
     # the labelled features (the feature table plus the label) feed every part
     labelled = cut_lineage(common.labelled(spark, root))
-    test = _random_rows(spark, root, labelled).filter(F.col("split") == "test").drop("split")
+    rows = _random_rows(spark, root, labelled)
+    train, test = (rows.filter(F.col("split") == part).drop("split") for part in ("train", "test"))
     scored = cut_lineage(bundle_scores(bundle, test))
-    ranked = ex.importance_rank(_bundle_importance(bundle, spark, root, labelled))
+    scaled = [sa.apply_scaler(part, bundle["scaler"]) for part in (train, test)]
+    ranked = cut_lineage(ex.importance_rank(model_contributions(bundle, *scaled)))
     features = labelled.drop("label")
     described = ex.describe_importance(ranked, read_clean(spark, root, "feature_catalog"))
     described.coalesce(1).write.mode("overwrite").parquet(f"{out}/importance")
