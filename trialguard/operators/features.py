@@ -91,6 +91,16 @@ def attach_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
         .select("nct_id", *FEATURES, "label")
 
 
+def changed_features(before: DataFrame, after: DataFrame, features=FEATURES) -> DataFrame:
+    """The trials whose label or features differ between two labelled feature
+    tables: both labels, and the names of the features that differ, in order."""
+    later = after.select("nct_id", *[F.col(c).alias(f"__{c}") for c in (*features, "label")])
+    names = F.array_compact(F.array(*[F.when(~F.col(f).eqNullSafe(F.col(f"__{f}")), F.lit(f)) for f in features]))
+    return before.join(later, "nct_id").select(
+        "nct_id", F.col("label").alias("old_label"), F.col("__label").alias("new_label"),
+        names.alias("changed_features")).where("size(changed_features) > 0 or not (old_label <=> new_label)")
+
+
 def split_column(cutoff: int = TIME_SPLIT_CUTOFF, year: str = "start_year") -> F.Column:
     """'train' before the cutoff year, 'test' from it, null without a year."""
     return (F.when(F.col(year) < cutoff, F.lit("train"))
