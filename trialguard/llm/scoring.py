@@ -24,6 +24,9 @@ PIECE = 1 << 20
 #: text for each bucket of grams.
 PACK, BUCKET = 16 << 20, 16 << 20
 LEAST_BUCKETS = 64
+#: Grams of a bucket whose model is built at a time, and distinct grams of
+#: pieces of text that are held apart before they are merged.
+PASS, HELD = 500_000, 2_000_000
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,12 +52,12 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from rows(model, tally.emptied())
 
 
-def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def _by_bucket(keys: np.ndarray, buckets: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """An order of the grams by bucket, and each bucket's bounds in it. Grams
     whose last bytes before the end are equal share a bucket, so that it holds
     all bytes that follow any of its contexts longer than ``SHORT``."""
     context = (keys >> np.uint64(8)) & np.uint64((1 << 8 * (SHORT + 1)) - 1)
-    bucket = (mix(context) % np.uint64(buckets)).astype(np.int64)
+    bucket = (mix(context + np.uint64(seed << 32)) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
 
@@ -73,40 +76,89 @@ def _values(squeezed: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
     return out
 
 
+def _asked(table: pa.Table, buckets: int) -> pa.Table:
+    """The distinct grams of a pack of texts, by bucket, and how often the
+    learned texts hold each."""
+    data, offsets = flat_text(table["text"].combine_chunks())
+    learned, tally = table["learned"].to_numpy().astype(np.uint64), Tally()
+    for i, j in pieces(offsets, PIECE):
+        keys, bounds = grams(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], ORDER)
+        tally.add(keys << np.uint64(1) | np.repeat(learned[i:j], np.diff(bounds)))
+        if tally.held > HELD:
+            tally.merged()
+    keys, n = tally.emptied()
+    new = firsts(keys >> np.uint64(1))
+    n = np.add.reduceat(np.where(keys & np.uint64(1), n, 0), new).astype(np.int32)
+    keys = keys[new] >> np.uint64(1)
+    order, at = _by_bucket(keys, buckets)
+    some = np.flatnonzero(np.diff(at))
+    parts = [order[at[b]:at[b + 1]] for b in some]
+    return pa.table({"pack": pa.array(np.full(len(some), table["pack"][0].as_py(), np.int64)),
+                     "bucket": pa.array(some), "keys": pa.array([_squeezed(keys[p]) for p in parts], pa.binary()),
+                     "n": pa.array([_squeezed(n[p]) for p in parts], pa.binary())})
+
+
+def _answered(table: pa.Table, short: pd.DataFrame) -> pa.Table:
+    """The probabilities of a bucket's grams, for each pack that asked.
+
+    The bucket is gone over in passes. Each takes the grams of some contexts,
+    all packs' together, so only its share of the model is in memory."""
+    asked = _values(table["keys"], np.uint64)
+    ends = np.cumsum([len(x) for x in asked])
+    flat, n = np.concatenate(asked), np.concatenate(_values(table["n"], np.int32))
+    del asked
+    chance = np.empty(len(flat), np.float32)
+    order, at = _by_bucket(flat, max(1, math.ceil(len(flat) / PASS)), seed=1)
+    for part in (order[a:b] for a, b in zip(at[:-1], at[1:]) if a < b):
+        keys, row = np.unique(flat[part], return_inverse=True)
+        count = np.bincount(row, n[part])
+        rows = pd.concat([short, all_levels(keys[count > 0], count[count > 0], ORDER, SHORT + 1)])
+        chance[part] = BackOff(rows, 1, ORDER, 0.5, exclusion=True).log10(keys)[:, 0][row]
+    return pa.table({"pack": table["pack"], "bucket": table["bucket"], "chance": pa.array(
+        [_squeezed(x) for x in np.split(chance, ends[:-1])], pa.binary())})
+
+
 def _byte_scores(texts: DataFrame, short: pd.DataFrame, buckets: int) -> DataFrame:
     """(pack, bucket, chance): for each pack of texts (pack, learned, text) the
     log10 probabilities of its distinct grams, in ascending order by bucket."""
     shared = texts.sparkSession.sparkContext.broadcast(short)
-
-    def ask(table: pa.Table) -> pa.Table:
-        data, offsets = flat_text(table["text"].combine_chunks())
-        learned, tally = table["learned"].to_numpy().astype(np.uint64), Tally()
-        for i, j in pieces(offsets, PIECE):
-            keys, bounds = grams(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], ORDER)
-            tally.add(keys << np.uint64(1) | np.repeat(learned[i:j], np.diff(bounds)))
-        keys, n = tally.emptied()
-        new = firsts(keys >> np.uint64(1))
-        n = np.add.reduceat(np.where(keys & np.uint64(1), n, 0), new).astype(np.int32)
-        keys = keys[new] >> np.uint64(1)
-        order, at = _by_bucket(keys, buckets)
-        some = np.flatnonzero(np.diff(at))
-        parts = [order[at[b]:at[b + 1]] for b in some]
-        return pa.table({"pack": pa.array(np.full(len(some), table["pack"][0].as_py(), np.int64)),
-                         "bucket": pa.array(some), "keys": pa.array([_squeezed(keys[p]) for p in parts], pa.binary()),
-                         "n": pa.array([_squeezed(n[p]) for p in parts], pa.binary())})
-
-    def answer(table: pa.Table) -> pa.Table:
-        asked = _values(table["keys"], np.uint64)
-        keys, at = np.unique(np.concatenate(asked), return_inverse=True)
-        n = np.bincount(at, np.concatenate(_values(table["n"], np.int32)))
-        rows = pd.concat([shared.value, all_levels(keys[n > 0], n[n > 0], ORDER, SHORT + 1)])
-        chance = BackOff(rows, 1, ORDER, 0.5, exclusion=True).log10(keys)[:, 0].astype(np.float32)[at]
-        ends = np.cumsum([len(x) for x in asked])
-        return pa.table({"pack": table["pack"], "bucket": table["bucket"], "chance": pa.array(
-            [_squeezed(chance[end - len(x):end]) for x, end in zip(asked, ends)], pa.binary())})
-
-    return (texts.groupBy("pack").applyInArrow(ask, "pack long, bucket long, keys binary, n binary")
-            .groupBy("bucket").applyInArrow(answer, "pack long, bucket long, chance binary"))
+    return (texts.groupBy("pack").applyInArrow(lambda table: _asked(table, buckets),
+                                               "pack long, bucket long, keys binary, n binary")
+            .groupBy("bucket").applyInArrow(lambda table: _answered(table, shared.value),
+                                            "pack long, bucket long, chance binary"))
+
+
+def _scored(table: pa.Table, answers: pa.Table, frequent: SortedHash, value: np.ndarray, buckets: int) -> pa.Table:
+    """Each text's code length from the answers to its pack's grams, and its
+    words: how many there are, what the frequent ones add to the baseline, and
+    the hashes of all others."""
+    data, offsets = flat_text(table["text"].combine_chunks())
+    parts, out = [], []
+    for i, j in pieces(offsets, PIECE):
+        keys, bounds = grams(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], ORDER)
+        keys, at = np.unique(keys, return_inverse=True)
+        parts.append((i, j, keys, at.astype(np.int32), bounds))
+    distinct = np.zeros(0, np.uint64)
+    for part in parts:
+        distinct = np.sort(np.append(distinct, part[2]), kind="stable")
+        distinct = distinct[firsts(distinct)]
+    chance = np.empty(len(distinct), np.float32)
+    chance[_by_bucket(distinct, buckets)[0]] = np.concatenate(_values(answers.sort_by("bucket")["chance"], np.float32))
+    while parts:
+        i, j, keys, at, bounds = parts.pop(0)
+        own = offsets[i:j + 1] - offsets[i]
+        sums = np.add.reduceat(chance[np.searchsorted(distinct, keys)][at], bounds[:-1], dtype=np.float64)
+        hashes, bounds = word_hashes(data[offsets[i]:offsets[j]], own)
+        row = frequent.rows(hashes)
+        known = np.concatenate(([0], np.cumsum(row >= 0)))
+        base = np.concatenate(([0.0], np.cumsum(value[row])))
+        rare = pa.ListArray.from_arrays(pa.array((bounds - known[bounds]).astype(np.int32)),
+                                        pa.array(hashes[row < 0].view(np.int64)))
+        out.append(pa.table({
+            "doc_id": table["doc_id"][i:j], "n_tokens": pa.array(np.diff(bounds) + 1),
+            "known": pa.array(np.diff(known[bounds])), "base": pa.array(base[bounds[1:]] - base[bounds[:-1]]),
+            "score": pa.array(sums), "rare": rare}))
+    return pa.concat_tables(out)
 
 
 def language_model_scores(documents: DataFrame, training: str) -> DataFrame:
@@ -149,37 +201,10 @@ def language_model_scores(documents: DataFrame, training: str) -> DataFrame:
         (SortedHash(common.key.values.astype(np.uint64)),
          np.append(np.log10(common.n.values + 0.5) - scale, 0.0)))
 
-    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        frequent, value = shared.value
-        data, offsets = flat_text(table["text"].combine_chunks())
-        parts, out = [], []
-        for i, j in pieces(offsets, PIECE):
-            own = offsets[i:j + 1] - offsets[i]
-            part = data[offsets[i]:offsets[j]]
-            keys, bounds = grams(part, own, ORDER)
-            keys, at = np.unique(keys, return_inverse=True)
-            parts.append((i, j, part, own, keys, at.astype(np.int32), bounds))
-        distinct = np.unique(np.concatenate([p[4] for p in parts]))
-        chance = np.empty(len(distinct))
-        chance[_by_bucket(distinct, buckets)[0]] = np.concatenate(
-            _values(answers.sort_by("bucket")["chance"], np.float32))
-        for i, j, part, own, keys, at, bounds in parts:
-            sums = np.add.reduceat(chance[np.searchsorted(distinct, keys)][at], bounds[:-1])
-            hashes, bounds = word_hashes(part, own)
-            row = frequent.rows(hashes)
-            known = np.concatenate(([0], np.cumsum(row >= 0)))
-            base = np.concatenate(([0.0], np.cumsum(value[row])))
-            rare = pa.ListArray.from_arrays(pa.array((bounds - known[bounds]).astype(np.int32)),
-                                            pa.array(hashes[row < 0].view(np.int64)))
-            out.append(pa.table({
-                "doc_id": table["doc_id"][i:j], "n_tokens": pa.array(np.diff(bounds) + 1),
-                "known": pa.array(np.diff(known[bounds])), "base": pa.array(base[bounds[1:]] - base[bounds[:-1]]),
-                "score": pa.array(sums), "rare": rare}))
-        return pa.concat_tables(out)
-
     found = packed.groupBy("pack").cogroup(
         _byte_scores(packed.drop("doc_id"), short, buckets).groupBy("pack")).applyInArrow(
-        score, "doc_id long, n_tokens long, known long, base double, score double, rare array<long>")
+        lambda table, answers: _scored(table, answers, *shared.value, buckets),
+        "doc_id long, n_tokens long, known long, base double, score double, rare array<long>")
     scored = keep(found.select(F.monotonically_increasing_id().alias("row"), "*"), "scores")
     rare = (scored.select("row", F.explode("rare").alias("key")).join(words.select("key", "n"), "key", "left")
             .groupBy("row").agg(F.count("n").alias("more_known"),
