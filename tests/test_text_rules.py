@@ -81,14 +81,14 @@ def test_empty_input_gives_null_percentages(spark):
 
 def test_pipe_delimited_export_round_trip(spark, small_dir, tmp_path):
     from conftest import rows_of
-    from trialguard.sources.registry import read_clean, read_export, table_path
+    from trialguard.sources.registry import read_clean, read_text, table_path
     raw = spark.read.parquet(table_path(small_dir, "studies"))
     out = str(tmp_path / "studies_export")
     raw.write.option("header", "true").option("sep", "|").option("quote", '"') \
         .option("escape", '"').option("ignoreLeadingWhiteSpace", "false") \
         .option("ignoreTrailingWhiteSpace", "false").option("emptyValue", '""') \
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(out)
-    got = read_export(spark, out, "studies", multiline=True)
+    got = read_text(spark, out, "studies")
     want = read_clean(spark, small_dir, "studies")
     assert rows_of(got.toPandas()) == rows_of(want.toPandas())
 

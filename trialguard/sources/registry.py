@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trialguard.sources.exports import read_export
 from trialguard.vocab import NULL_SPELLINGS
 
 STUDIES_SCHEMA = T.StructType([
@@ -154,7 +155,7 @@ def ingest(spark: SparkSession, root: str, out: str,
     Every table is validated before anything is written, so a bad export
     leaves no partial output. Returns the written path of each table.
     """
-    cleaned = {name: read_export(spark, f"{root.rstrip('/')}/{name}.txt", name, multiline=True) if text
+    cleaned = {name: read_text(spark, f"{root.rstrip('/')}/{name}.txt", name) if text
                else read_clean(spark, root, name) for name in tables}
     paths = {}
     for name, df in cleaned.items():
@@ -187,19 +188,15 @@ CLEAN_STUDY_VERSIONS_CTE = _clean_cte("study_versions")
 CLEAN_STUDIES_SQL = f"WITH {CLEAN_STUDIES_CTE} SELECT * FROM clean_studies"
 
 
-def read_export(spark: SparkSession, path: str, name: str, sep: str = "|",
-                multiline: bool = False) -> DataFrame:
+def read_text(spark: SparkSession, path: str, name: str, sep: str = "|") -> DataFrame:
     """Read a registry text export (pipe-delimited with a header by default)
     with the declared schema of table ``name``, and clean null spellings.
 
-    Values are read as text and cast with ``try_cast``, so a malformed number or
-    date becomes null instead of failing the job. Quoted values may hold
-    doubled quotes; ``multiline`` allows quoted line breaks but stops Spark
-    from splitting a file across tasks, so it is off unless asked for.
+    Columns are found by name. Values are read as text and cast with
+    ``try_cast``, so a malformed number or date becomes null instead of failing
+    the job.
     """
-    raw = (spark.read.option("header", "true").option("sep", sep).option("quote", '"')
-           .option("escape", '"').option("multiLine", str(multiline).lower())
-           .option("inferSchema", "false").csv(path))
+    raw = read_export(spark, path, sep)
     schema = SCHEMAS[name]
     present = set(raw.columns)
     missing = [c for c in REQUIRED.get(name, ()) if c not in present]
