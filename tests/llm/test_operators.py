@@ -292,11 +292,10 @@ def test_byte_model_keeps_contexts_of_rare_texts_in_a_large_corpus(spark):
 
 
 @pytest.mark.parametrize("exclusion", [True, False])
-def test_back_off_models_sum_to_one(spark, exclusion):
+def test_back_off_models_sum_to_one(exclusion):
     data = np.frombuffer(_prose(0, 300).encode(), np.uint8)
     keys, n = np.unique(grams.grams(data, np.array([0, len(data)]), 2)[0], return_counts=True)
-    counts = spark.createDataFrame([(0, int(k), int(c)) for k, c in zip(keys, n)], "model int, key long, n long")
-    model = grams.BackOff(grams.levels(counts, 2, not exclusion), 1, 2, 0.5, exclusion)
+    model = grams.BackOff(grams.all_levels(keys, n, 2, distinct=not exclusion), 1, 2, 0.5, exclusion)
     for context in (b"ka", b"zz", b"a "):
         every = np.arange(256, dtype=np.uint64) | np.uint64(context[1] << 8 | context[0] << 16)
         assert (10.0 ** model.log10(every)).sum() == pytest.approx(1, abs=1e-3)

@@ -8,15 +8,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from trialguard.llm.storage import keep
 from trialguard.llm.words import SortedHash
 
-#: Grams rarer than one in this many are left to shorter contexts, so at most
-#: this many of each order exist, however large the corpus.
-FINEST = 1 << 19
 BOUNDARY = 0xFF
 
 
@@ -38,39 +31,15 @@ def grams(data: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray
     return total[scored], offsets + np.arange(texts + 1)
 
 
-def levels(counts: DataFrame, order: int, distinct: bool) -> pd.DataFrame:
-    """From counts (model, key, n) of the longest grams, those of every order
-    that are frequent enough: model, level, key, n, and ``all``, the sum of n
+def all_levels(keys: np.ndarray, n: np.ndarray, order: int, shortest: int = 0, distinct: bool = False) -> pd.DataFrame:
+    """From counts of one model's longest grams, those of every order down to
+    ``shortest``, however rare: model, level, key, n, and ``all``, the sum of n
     over the context's bytes. With ``distinct``, shorter grams count how many
     different bytes precede them, otherwise how often they occur."""
-    level, found = counts.select("model", "key", "n"), []
-    for k in range(order, -1, -1):
-        if k < order:
-            shorter = F.col("key").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1))
-            n = F.count("*") if distinct else F.sum("n")
-            level = keep(level.groupBy("model", shorter.alias("key")).agg(n.alias("n")), "grams")
-        totals = level.groupBy("model").agg(F.sum("n").alias("total")).collect()
-        enough = F.lit(False)
-        for row in totals:
-            enough = enough | ((F.col("model") == row["model"]) & (F.col("n") * FINEST >= row["total"]))
-        often = keep(level.where(enough).select("model", F.lit(k).alias("level"), "key", "n"), "frequent")
-        context = F.shiftrightunsigned("key", 8).alias("context")
-        wanted = often.select("model", context).distinct()
-        sums = (level.select("model", context, "n").join(F.broadcast(wanted), ["model", "context"])
-                .groupBy("model", "context").agg(F.sum("n").alias("all")).toPandas())
-        rows = often.toPandas()
-        rows["context"] = (rows.key.values.astype(np.uint64) >> np.uint64(8)).astype(np.int64)
-        found.append(rows.merge(sums, on=["model", "context"]).drop(columns="context"))
-    return pd.concat(found, ignore_index=True)
-
-
-def all_levels(keys: np.ndarray, n: np.ndarray, order: int, shortest: int = 0) -> pd.DataFrame:
-    """What ``levels`` lists, of one model and from counts in memory: every gram
-    of ``order`` down to ``shortest``, however rare."""
     found = []
     for k in range(order, shortest - 1, -1):
         keys, at = np.unique(keys & np.uint64((1 << 8 * (k + 1)) - 1), return_inverse=True)
-        n = np.bincount(at, n, len(keys))
+        n = np.bincount(at, None if distinct and k < order else n, len(keys))
         _, of = np.unique(keys >> np.uint64(8), return_inverse=True)
         found.append(pd.DataFrame({"model": 0, "level": k, "key": keys.view(np.int64), "n": n,
                                    "all": np.bincount(of, n)[of] if len(keys) else n}))

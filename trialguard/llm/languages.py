@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-from trialguard.llm.grams import BackOff, grams, levels
+from trialguard.llm.grams import BackOff, all_levels, grams
+from trialguard.llm.samples import sample_each
 from trialguard.llm.storage import keep
 from trialguard.llm.words import Tally, flat_text, pieces
 
@@ -50,7 +52,7 @@ def identify_languages(texts: DataFrame, labelled: DataFrame) -> DataFrame:
     """``texts`` with ``lang_pred``, ``lang_score`` (0 to 1) and
     ``lang_accepted``.
 
-    The models are learned from ``labelled`` (text, lang), from a bounded
+    The models are learned from ``labelled`` (doc_id, text, lang), from a bounded
     sample of each language; null languages and texts are passed over. The
     language whose model gives a text the lowest cross-entropy wins, ties to
     the first in the alphabet. ``lang_accepted`` is false for texts that no
@@ -58,19 +60,18 @@ def identify_languages(texts: DataFrame, labelled: DataFrame) -> DataFrame:
     a letter, whose language is ``und``. The columns replace others of the
     same names.
     """
-    known = labelled.where("lang is not null and text is not null").select("lang", "text")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    sample, sizes = sample_each(labelled.where("text is not null").select("doc_id", "lang", "text"), "lang", LABELLED)
     names = sorted(sizes)
-    number = F.create_map(*[F.lit(x) for pair in enumerate(names) for x in reversed(pair)]) if names else None
     model, limit, usual = None, 0.0, 0.0
     if names:
-        share = F.create_map(*[F.lit(x) for n in names for x in (n, min(1.0, LABELLED / sizes[n]))])
-        sample = keep(known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
-                      .select(number[F.col("lang")].cast("int").alias("model"), "text"), "labelled")
+        number = F.create_map(*[F.lit(x) for pair in enumerate(names) for x in reversed(pair)])
+        sample = keep(sample.select(number[F.col("lang")].cast("int").alias("model"), "text"), "labelled")
+        # Every gram of the bounded sample counts; their number is bounded with it.
         counts = (sample.mapInArrow(_counted, "model int, key long, n long")
-                  .groupBy("model", "key").agg(F.sum("n").alias("n")))
-        model = BackOff(levels(keep(counts, "counts"), ORDER, distinct=True),
-                        len(names), ORDER, DISCOUNT, exclusion=False)
+                  .groupBy("model", "key").agg(F.sum("n").alias("n"))).toPandas()
+        rows = pd.concat([all_levels(own.key.values.astype(np.uint64), own.n.values, ORDER, distinct=True)
+                          .assign(model=k) for k, own in counts.groupby("model")])
+        model = BackOff(rows, len(names), ORDER, DISCOUNT, exclusion=False)
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def costs(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

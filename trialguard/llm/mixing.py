@@ -8,15 +8,17 @@ for each domain, and rates are fitted to the expected tokens of each.
 from __future__ import annotations
 
 import math
+import warnings
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialguard.llm.samples import sample_each
 from trialguard.llm.storage import keep
 
-#: Labelled rows the classifier is fitted on, about; marker words per domain.
-LABELLED, MARKERS = 20_000, 16
-STEPS, TOLERANCE = 60, 1e-3
+#: Labelled rows of each domain the classifier is fitted on, about; marker words per domain.
+LABELLED, MARKERS = 5_000, 16
+STEPS, TOLERANCE, MISS = 60, 1e-3, 0.02
 #: Targets are the domains' own shares to this power, which lifts small ones.
 SMOOTHING = 0.7
 #: Texts of uncertain domain take part of the tokens; this keeps the others at one copy.
@@ -28,19 +30,18 @@ def _words() -> Column:
 
 
 def domain_markers(texts: DataFrame, domain: str) -> tuple[list[str], dict[str, float], dict[str, dict[str, float]]]:
-    """From a bounded sample of the labelled rows: the domains, each one's log
-    prior (less what absent markers add), and per marker word each domain's
-    log odds. Markers are the words whose frequency differs most between a
-    domain and the rest."""
-    labelled = texts.where(F.col(domain).isNotNull())
-    part = min(1.0, LABELLED / max(1, labelled.count()))
-    sample = keep(labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < math.ceil(part * 1_000_000))
-                  .select(F.col(domain).cast("string").alias("domain"), F.array_distinct(_words()).alias("words")),
-                  "labelled")
-    sizes = {r["domain"]: r["count"] for r in sample.groupBy("domain").count().collect()}
-    domains, total = sorted(sizes), sum(sizes.values())
+    """From a bounded sample of each domain's labelled rows: the domains, each
+    one's log prior (less what absent markers add), and per marker word each
+    domain's log odds. Markers are the words whose frequency differs most
+    between a domain and the rest."""
+    sample, rows = sample_each(texts.select("doc_id", "text", F.col(domain).cast("string").alias("domain")),
+                               "domain", LABELLED)
+    domains = sorted(rows)
     if not domains:
         return [], {}, {}
+    sample = keep(sample.select("domain", F.array_distinct(_words()).alias("words")), "labelled")
+    sizes = {r["domain"]: r["count"] for r in sample.groupBy("domain").count().collect()}
+    total = sum(sizes.values())
     counts = (sample.select("domain", F.explode("words").alias("word")).where("word <> ''")
               .groupBy("word").agg(F.count("*").alias("all"), *[
                   F.count_if(F.col("domain") == d).alias(f"in{i}") for i, d in enumerate(domains)]))
@@ -52,7 +53,7 @@ def domain_markers(texts: DataFrame, domain: str) -> tuple[list[str], dict[str,
         for row in counts.orderBy(F.desc(F.abs(inside - outside)), "word").limit(MARKERS).collect():
             share = [(row[f"in{j}"] + 0.5) / (sizes[x] + 1) for j, x in enumerate(domains)]
             markers[row["word"]] = {x: (math.log(p), math.log(1 - p)) for x, p in zip(domains, share)}
-    prior = {d: math.log(sizes[d] / total) + sum(m[d][1] for m in markers.values()) for d in domains}
+    prior = {d: math.log(rows[d] / sum(rows.values())) + sum(m[d][1] for m in markers.values()) for d in domains}
     return domains, prior, {w: {d: p - q for d, (p, q) in m.items()} for w, m in markers.items()}
 
 
@@ -99,10 +100,15 @@ def mixing_rates(texts: DataFrame, domain: str, targets: dict[str, float] | None
     domains' own shares, smoothed. The total is such that no domain has to
     shrink, so rare domains are repeated rather than common ones dropped.
     Copies are the rate rounded up or down by a hash of the id, so that they
-    average to it. Documents of equal posterior share a rate and are summed
+    average to it. A target for a domain without labelled rows is an error, and
+    a fit that ends further than ``MISS`` from its targets gives a warning.
+    Columns named ``mix_`` as above, ``mix_words`` and ``mix_score`` are
+    replaced or dropped. Documents of equal posterior share a rate and are summed
     before the fit: a step reads one row per posterior, whatever the input.
     """
     rows, domains = with_posteriors(texts, domain)
+    if unknown := sorted(d for d, share in (targets or {}).items() if share > 0 and domains != [""] and d not in domains):
+        raise ValueError(f"no labelled rows for {', '.join(unknown)}")
     cells = keep(rows.groupBy("mix_posterior").agg(F.sum("mix_tokens").alias("tokens")), "cells")
 
     def totals(steps: list[list[float]]) -> list[float]:
@@ -120,6 +126,9 @@ def mixing_rates(texts: DataFrame, domain: str, targets: dict[str, float] | None
         if max(map(abs, error)) < TOLERANCE:
             break
         steps.append(error)
+    else:
+        if whole > 1 and (missed := max(map(abs, error))) > MISS:
+            warnings.warn(f"after {STEPS} steps the tokens of a domain are {missed:.0%} off its target", stacklevel=2)
     part = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1_000_000)) / 1_000_000
     return (rows.withColumn("mix_rate", _rate(steps))
             .withColumn("mix_copies", (F.floor("mix_rate") + (part < F.col("mix_rate") % 1).cast("int")).cast("int")))

@@ -11,13 +11,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialguard.llm.grams import FINEST, BackOff, all_levels, grams
+from trialguard.llm.grams import BackOff, all_levels, grams
 from trialguard.llm.storage import keep
 from trialguard.llm.words import SortedHash, Tally, firsts, flat_text, mix, pieces, word_hashes
 
 ORDER = 6
 #: Grams of up to this order (three bytes) are few in any corpus, so every task has them all.
 SHORT = 2
+#: Words that make up at least one in this many are looked up, all others joined.
+FINEST = 1 << 19
 #: Bytes of text that a task counts or scores at a time.
 PIECE = 1 << 20
 #: Bytes of text that ask for their grams' probabilities together, and bytes of
