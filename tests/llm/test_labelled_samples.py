@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trialguard.llm import languages, mixing
+from trialguard.llm import languages, mixing, toxicity
 from trialguard.llm.grams import BackOff, all_levels, grams
 
 KINDS = "doc_id long, text string, lang string"
@@ -67,3 +67,18 @@ def test_kneser_ney_equals_its_formula():
     for i in range(2, len(line)):
         key = np.array([line[i - 2] << 16 | line[i - 1] << 8 | line[i]], np.uint64)
         assert 10.0 ** model.log10(key)[0, 0] == pytest.approx(chance(line[i - 2:i], line[i]), rel=1e-4)
+
+
+def test_label_model_finds_the_voters_true_odds():
+    """Independent voters of known accuracy; one text in twenty is labelled."""
+    rng = np.random.default_rng(2)
+    toxic = rng.random(20_000) < 0.3
+    on, off = np.array([0.7, 0.5, 0.4, 0.6, 0.2]), np.array([0.05, 0.1, 0.02, 0.2, 0.1])
+    votes = rng.random((len(toxic), 5)) < np.where(toxic[:, None], on, off)
+    labels = np.where(np.arange(len(toxic)) % 20 == 0, toxic, -1)
+    odds = np.log(0.3 / 0.7) + np.where(votes, np.log(on / off), np.log((1 - on) / (1 - off))).sum(1)
+    found, want = toxicity.label_model(votes.astype(np.float32), labels), 1 / (1 + np.exp(-odds))
+    assert np.abs(found - want).mean() < 0.03 and np.abs(found - want).max() < 0.2
+    # a text's own label does not decide its posterior
+    same = (votes == votes[0]).all(1)
+    assert np.ptp(found[same]) < 1e-6 and len(set(labels[same])) > 1

@@ -33,7 +33,7 @@ INSULTS = {
 LABELLED, UNLABELLED = 30_000, 10_000
 #: Words and word beginnings (of 4, 5 and 6 bytes) that may be evidence, and
 #: how many of these vote by themselves.
-FEATURES, VOTERS = 2048, 40
+FEATURES, VOTERS = 2048, 256
 #: Standard deviations by which a word must occur more often in toxic texts.
 CERTAIN = 3.5
 ROUNDS, EPOCHS, PENALTY = 50, 1000, 0.2
@@ -86,29 +86,41 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def votes(evidence: np.ndarray, lists: list[np.ndarray], column: pa.Array) -> Iterator[tuple]:
-    """Per text: places of the evidence it has, and its voters' votes."""
+    """Per text: places of the evidence it has, and the votes of lists and patterns."""
     known = SortedHash(evidence)
     lists = [SortedHash(x) for x in lists]
     for i, j, text, found in features(column):
         at = known.rows(found)
         pairs = np.unique(text[at >= 0] * max(1, len(evidence)) + at[at >= 0])
         own, at = pairs // max(1, len(evidence)), pairs % max(1, len(evidence))
-        cast = np.zeros((j - i, VOTERS + len(lists) + 2), bool)
-        cast[own[at < VOTERS], at[at < VOTERS]] = True
+        cast = np.zeros((j - i, len(lists) + 2), bool)
         for k, words in enumerate(lists):
-            cast[text[words.rows(found) >= 0], VOTERS + k] = True
+            cast[text[words.rows(found) >= 0], k] = True
         for k, value in enumerate(column[i:j].to_pylist()):
             cast[k, -2] = bool(value) and value.isupper()
             cast[k, -1] = bool(value) and "!!!" in value
         yield i, j, own, at, cast
 
 
+def calibrated(odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Log odds as probabilities, on the line (slope and constant) that suits
+    the labelled ones best; slightly drawn to the odds as they are."""
+    known, line = labels >= 0, np.stack((odds, np.ones(len(odds))), 1)
+    own, scale = line[known], np.array([1.0, 0.0])
+    for _ in range(25):
+        chance = 1 / (1 + np.exp(-np.clip(own @ scale, -30, 30)))
+        slope = own.T @ (labels[known] - chance) - 1e-3 * (scale - [1, 0])
+        scale += np.linalg.solve((own.T * (chance * (1 - chance))) @ own + 1e-3 * np.eye(2), slope)
+    return 1 / (1 + np.exp(-np.clip(line @ scale, -30, 30)))
+
+
 def label_model(cast: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Each text's probability of being toxic given its votes. ``labels`` are
-    1, 0 or -1 if unknown. Expectation maximisation estimates how often each
-    voter votes on either kind of text, starting from the labelled ones; a
-    voter counts less the more it agrees with others beyond that."""
-    known, x = labels >= 0, cast.astype(np.float64)
+    """Each text's probability of being toxic given its votes alone. ``labels``
+    are 1, 0 or -1 if unknown; they only calibrate the voters. Expectation
+    maximisation estimates how often each voter votes on either kind of text,
+    taking labelled ones for what they are; a voter counts less the more it
+    agrees with others beyond that. The odds are then calibrated."""
+    known, x = labels >= 0, cast
     belief = np.where(known, labels, labels[known].mean() if known.any() else 0.5).astype(np.float64)
     weight = np.ones(x.shape[1])
     for _ in range(ROUNDS):
@@ -122,11 +134,12 @@ def label_model(cast: np.ndarray, labels: np.ndarray) -> np.ndarray:
         weight = 1 / (1 + agree.sum(1))
         odds = np.log(share / (1 - share)) + x @ (weight * np.log(toxic / other)) + (1 - x) @ (
             weight * np.log((1 - toxic) / (1 - other)))
-        new = np.where(known, labels, 1 / (1 + np.exp(-np.clip(odds, -30, 30))))
+        posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        new = np.where(known, labels, posterior)
         moved, belief = np.abs(new - belief).max(), new
         if moved < 1e-4:
             break
-    return belief
+    return calibrated(odds, labels)
 
 
 def linear_model(text: np.ndarray, feature: np.ndarray, target: np.ndarray, size: int) -> np.ndarray:
@@ -168,7 +181,7 @@ def score_toxicity(texts: DataFrame, documents: DataFrame, labels: DataFrame) ->
     best = [r["key"] for r in counts.where(strength >= CERTAIN).orderBy(F.desc(strength), "key").limit(FEATURES).collect()]
     evidence = np.array(best, np.int64).view(np.uint64)
     lists = [next(features(pa.array([words])))[3][:len(words.split())] for words in INSULTS.values()]
-    width = VOTERS + len(lists) + 2
+    width = len(lists) + 2
 
     def cast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,11 +195,12 @@ def score_toxicity(texts: DataFrame, documents: DataFrame, labels: DataFrame) ->
     weights = np.append(np.zeros(len(evidence)), -np.inf)
     if toxic and other:
         rows: pd.DataFrame = sample.mapInArrow(cast, "toxic int, votes long, found array<int>").toPandas()
-        ballots = (rows.votes.values.view(np.uint64)[:, None] >> np.arange(width, dtype=np.uint64)) & np.uint64(1)
-        belief = label_model(ballots > 0, rows.toxic.values)
-        has = rows.found.map(len).values
-        weights = linear_model(np.repeat(np.arange(len(rows)), has),
-                               np.concatenate([*rows.found, np.zeros(0)]).astype(np.int64), belief, len(evidence))
+        text = np.repeat(np.arange(len(rows)), rows.found.map(len).values)
+        found = np.concatenate([*rows.found, np.zeros(0)]).astype(np.int64)
+        ballots = np.zeros((len(rows), min(VOTERS, len(evidence)) + width), np.float32)
+        ballots[text[found < VOTERS], found[found < VOTERS]] = 1
+        ballots[:, -width:] = rows.votes.values[:, None] >> np.arange(width) & 1
+        weights = linear_model(text, found, label_model(ballots, rows.toxic.values), len(evidence))
     added = ["toxicity", "toxic"]
     rest = texts.drop(*added)
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema.fields)
