@@ -22,6 +22,8 @@ LABELLED = 8_000
 #: A text is rejected if its best model needs this many times the bits per
 #: byte that all but one in a thousand labelled texts need.
 REJECT = 1.25
+#: Bytes of text looked at together; each takes some sixty bytes of memory.
+PIECE = 1 << 19
 #: Bytes by which short texts are drawn towards the usual code length.
 SHORT = 20
 
@@ -37,7 +39,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = batch.column(0).to_numpy()
         for model in np.unique(models):
             data, offsets = flat_text(batch.column(1).filter(pa.array(models == model)))
-            for i, j in pieces(offsets):
+            for i, j in pieces(offsets, PIECE):
                 own = offsets[i:j + 1]
                 tallies.setdefault(model, Tally()).add(
                     grams(_LETTER[data[own[0]:own[-1]]], own - own[0], ORDER)[0])
@@ -77,7 +79,7 @@ def identify_languages(texts: DataFrame, labelled: DataFrame) -> DataFrame:
     def costs(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Per piece: -log10 probability by model, length, and whether there are letters."""
         data, offsets = flat_text(column)
-        for i, j in pieces(offsets):
+        for i, j in pieces(offsets, PIECE):
             own = offsets[i:j + 1] - offsets[i]
             part = _LETTER[data[offsets[i]:offsets[j]]]
             keys, bounds = grams(part, own, ORDER)
