@@ -70,9 +70,10 @@ def identify_languages(texts: DataFrame, labelled: DataFrame) -> DataFrame:
         sample = keep(sample.select(number[F.col("lang")].cast("int").alias("model"), "text"), "labelled")
         # Every gram of the bounded sample counts; their number is bounded with it.
         counts = (sample.mapInArrow(_counted, "model int, key long, n long")
-                  .groupBy("model", "key").agg(F.sum("n").alias("n"))).toPandas()
-        rows = pd.concat([all_levels(own.key.values.astype(np.uint64), own.n.values, ORDER, distinct=True)
-                          .assign(model=k) for k, own in counts.groupby("model")])
+                  .groupBy("model", "key").agg(F.sum("n").alias("n"))).toArrow()
+        of, keys, n = (counts[c].to_numpy() for c in ("model", "key", "n"))
+        rows = pd.concat([all_levels(keys[of == k].astype(np.uint64), n[of == k], ORDER, distinct=True)
+                          .assign(model=k) for k in np.unique(of)])
         model = BackOff(rows, len(names), ORDER, DISCOUNT, exclusion=False)
     shared = texts.sparkSession.sparkContext.broadcast(model)
 

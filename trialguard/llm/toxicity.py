@@ -12,8 +12,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ INSULTS = {
 LABELLED, UNLABELLED = 30_000, 10_000
 #: Words and word beginnings (of 4, 5 and 6 bytes) that may be evidence, and
 #: how many of these vote by themselves.
-FEATURES, VOTERS = 2048, 256
+FEATURES, VOTERS = 2048, 40
 #: Standard deviations by which a word must occur more often in toxic texts.
 CERTAIN = 3.5
 ROUNDS, EPOCHS, PENALTY = 50, 1000, 0.2
@@ -194,13 +194,13 @@ def score_toxicity(texts: DataFrame, documents: DataFrame, labels: DataFrame) ->
 
     weights = np.append(np.zeros(len(evidence)), -np.inf)
     if toxic and other:
-        rows: pd.DataFrame = sample.mapInArrow(cast, "toxic int, votes long, found array<int>").toPandas()
-        text = np.repeat(np.arange(len(rows)), rows.found.map(len).values)
-        found = np.concatenate([*rows.found, np.zeros(0)]).astype(np.int64)
+        rows = sample.mapInArrow(cast, "toxic int, votes long, found array<int>").toArrow()
+        text = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["found"]).to_numpy())
+        found = pc.list_flatten(rows["found"]).to_numpy().astype(np.int64)
         ballots = np.zeros((len(rows), min(VOTERS, len(evidence)) + width), np.float32)
         ballots[text[found < VOTERS], found[found < VOTERS]] = 1
-        ballots[:, -width:] = rows.votes.values[:, None] >> np.arange(width) & 1
-        weights = linear_model(text, found, label_model(ballots, rows.toxic.values), len(evidence))
+        ballots[:, -width:] = rows["votes"].to_numpy()[:, None] >> np.arange(width) & 1
+        weights = linear_model(text, found, label_model(ballots, rows["toxic"].to_numpy()), len(evidence))
     added = ["toxicity", "toxic"]
     rest = texts.drop(*added)
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema.fields)
