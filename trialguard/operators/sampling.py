@@ -8,14 +8,14 @@ is ordered or partitioned. Ranks within a label come from bucketed windows
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialguard.functions.frames import with_constants, with_scalars
-from trialguard.operators.ranking import hash_key, quantile_bucket, rank_within
+from trialguard.operators.neighbours import nearest_neighbours
+from trialguard.operators.ranking import hash_key, rank_within
 from trialguard.vocab import FEATURES
 
 
@@ -101,105 +101,6 @@ def balanced_weights(train: DataFrame) -> DataFrame:
 
 # --- SMOTE ---------------------------------------------------------------------
 
-def _projection(features, seed: int) -> F.Column:
-    """A fixed pseudo-random unit direction through the feature space."""
-    import random
-    rng = random.Random(seed)
-    coefs = [rng.gauss(0.0, 1.0) for _ in features]
-    norm = math.sqrt(sum(c * c for c in coefs)) or 1.0
-    expr = F.lit(0.0)
-    for c, f in zip(coefs, features):
-        expr = expr + F.lit(c / norm) * F.col(f)
-    return expr
-
-
-def _distance(features, left: str, right: str) -> F.Column:
-    total = F.lit(0.0)
-    for f in features:
-        d = F.col(f"{left}.{f}") - F.col(f"{right}.{f}")
-        total = total + d * d
-    return F.sqrt(total)
-
-
-def _band_knn(points: DataFrame, k: int, feats: list, seed: int, width: float) -> DataFrame:
-    """Exact k nearest other rows of distinct points (key ``__v``): projection
-    bound, then a band join along the projection."""
-    pts = points.withColumn("__p", _projection(feats, seed))
-    groups = max(1, points.count() // 2048)
-    staged = quantile_bucket(pts, "__p", groups) if groups > 1 else pts.withColumn(
-        "__bucket", F.lit(0))
-    order = Window.partitionBy("__bucket").orderBy("__p", "__v")
-    near = staged.select("__v", *[F.lag("__v", i).over(order).alias(f"__l{i}") for i in range(1, k + 1)],
-                         *[F.lead("__v", i).over(order).alias(f"__r{i}") for i in range(1, k + 1)])
-    cand = near.select("__v", F.explode(F.array(*[F.col(f"__l{i}") for i in range(1, k + 1)],
-                                               *[F.col(f"__r{i}") for i in range(1, k + 1)]))
-                       .alias("other")).filter(F.col("other").isNotNull())
-    a, b = pts.alias("a"), pts.alias("b")
-    first = (cand.alias("c").join(a, F.col("c.__v") == F.col("a.__v"))
-             .join(b, F.col("c.other") == F.col("b.__v"))
-             .select(F.col("a.__v").alias("__v"), _distance(feats, "a", "b").alias("d")))
-    bound = (first.withColumn("__i", F.row_number().over(Window.partitionBy("__v").orderBy("d")))
-             .filter(F.col("__i") <= k).groupBy("__v").agg(F.max("d").alias("__r")))
-    ranged = pts.join(bound, "__v").select(
-        "*", F.floor((F.col("__p") - F.col("__r")) / width).cast("long").alias("__lo"),
-        F.floor((F.col("__p") + F.col("__r")) / width).cast("long").alias("__hi"))
-    probes = ranged.select("*", F.explode(F.sequence("__lo", "__hi")).alias("__cell"))
-    targets = pts.withColumn("__cell", F.floor(F.col("__p") / width).cast("long"))
-    pa, pb = probes.alias("a"), targets.alias("b")
-    pairs = pa.join(pb, (F.col("a.__cell") == F.col("b.__cell")) & (F.col("a.__v") != F.col("b.__v"))
-                    & (F.abs(F.col("a.__p") - F.col("b.__p")) <= F.col("a.__r")))
-    return pairs.select(F.col("a.__v").alias("__v"), F.col("b.__v").alias("__w"),
-                        F.col("b.__id").alias("__first"), _distance(feats, "a", "b").alias("distance"))
-
-
-def _smallest_ids(points: DataFrame, keep: int, bits: int = 6) -> DataFrame:
-    """Per distinct vector ``__v``: its ``keep`` smallest nct_ids, found first
-    within hash buckets of the ids and then among those few per vector, so a
-    vector shared by very many rows never ranks them all in one task."""
-    spread = points.withColumn("__b", F.pmod(F.xxhash64("nct_id"), F.lit(1 << bits)))
-    local = spread.withColumn("__i", F.row_number().over(
-        Window.partitionBy("__v", "__b").orderBy("nct_id"))).filter(F.col("__i") <= keep)
-    return local.withColumn("__j", F.row_number().over(
-        Window.partitionBy("__v").orderBy("nct_id"))).filter(F.col("__j") <= keep) \
-        .select("__v", "nct_id", F.col("__j").alias("__order"))
-
-
-def nearest_neighbours(points: DataFrame, k: int = 5, features=FEATURES, seed: int = 42,
-                       width: float = 0.25) -> DataFrame:
-    """Exact ``k`` nearest other points of every point (Euclidean; ties by nct_id).
-
-    Identical rows are collapsed to one vector first: rows sharing a vector are
-    each other's nearest (distance 0, by nct_id), taken from the vector's k + 1
-    smallest ids. Distinct vectors are ordered along a fixed projection; each
-    vector's projection neighbours bound its k-th nearest distance ``r``, any
-    true neighbour lies within ``r`` along the projection too, so a band join
-    over projection cells finds them all. No pair beyond the band is formed,
-    identical rows are never paired with each other, and nothing is capped.
-    """
-    feats = list(features)
-    # the vector itself is the key (no hash, so distinct vectors never merge)
-    keyed = points.select("nct_id", *feats).withColumn("__v", F.struct(*[F.col(f) for f in feats]))
-    vectors = keyed.groupBy("__v").agg(
-        F.min("nct_id").alias("__id"), *[F.first(f).alias(f) for f in feats])
-    smallest = _smallest_ids(keyed, k + 1)
-    # neighbours sharing the point's own vector
-    same = keyed.select("nct_id", "__v").join(
-        smallest.withColumnRenamed("nct_id", "neighbour_id"), "__v") \
-        .filter(F.col("nct_id") != F.col("neighbour_id")) \
-        .select("nct_id", "neighbour_id", F.lit(0.0).alias("distance"))
-    # neighbours from the k nearest other vectors, each with its smallest ids
-    near = _band_knn(vectors, k, feats, seed, width)
-    near = near.withColumn("__i", F.row_number().over(
-        Window.partitionBy("__v").orderBy("distance", "__first"))).filter(F.col("__i") <= k)
-    other = near.join(smallest.select(F.col("__v").alias("__w"), F.col("nct_id").alias("neighbour_id")),
-                      "__w") \
-        .join(keyed.select("nct_id", "__v"), "__v") \
-        .select("nct_id", "neighbour_id", "distance")
-    both = same.unionByName(other)
-    best = Window.partitionBy("nct_id").orderBy("distance", "neighbour_id")
-    return both.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
-
-
 def smote(train: DataFrame, k: int = 5, ratio: float = 1.0, seed: int = 42,
           features=FEATURES) -> DataFrame:
     """Synthetic positive rows: floor(ratio x (negatives - positives)) of them,
@@ -222,7 +123,7 @@ def smote(train: DataFrame, k: int = 5, ratio: float = 1.0, seed: int = 42,
     copies = ranked.withColumn("__share", share.cast("long")).filter(F.col("__share") > 0).select(
         F.col("nct_id").alias("source_id"),
         F.explode(F.sequence(F.lit(1).cast("long"), F.col("__share"))).alias("copy"))
-    nn = nearest_neighbours(pos, k, feats, seed)
+    nn = nearest_neighbours(pos, k, feats)
     nn_lists = nn.groupBy("nct_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", "neighbour_id"))).alias("nbrs"))
     pick = copies.join(nn_lists, copies["source_id"] == nn_lists["nct_id"]).select(
