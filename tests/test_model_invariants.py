@@ -7,6 +7,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from trialguard.operators import metrics as me
@@ -170,17 +171,26 @@ def test_neighbours_at_equal_distance_go_by_id(spark):
     assert [r.neighbour_id for r in near] == ["A0", "A1"]
 
 
-def test_local_ridge_recovers_a_linear_surface():
-    import pandas as pd
-    from trialguard.operators.explain import ridge_per_trial
+def test_local_ridges_equal_a_fit_per_trial():
+    from trialguard.operators.explain import local_ridges
     rng = np.random.default_rng(0)
-    d = rng.normal(size=(400, 3))
-    score = 0.2 + d @ np.array([0.5, -0.25, 0.0])
-    pdf = pd.DataFrame({"nct_id": "NCT0", "score": score, "proximity": 1.0,
-                        "d_a": d[:, 0], "d_b": d[:, 1], "d_c": d[:, 2]})
-    out = ridge_per_trial(["a", "b", "c"], alpha=1e-9)(pdf)
-    assert np.allclose(out["weight"].to_numpy(), [0.5, -0.25, 0.0], atol=1e-6)
-    assert abs(out["local_score"].iloc[0] - 0.2) < 1e-6
+    n, trials = 30, 7
+    x = rng.normal(size=(trials * n, 3))
+    pdf = pd.DataFrame(x, columns=["d_a", "d_b", "d_c"])
+    pdf["nct_id"] = np.repeat([f"NCT{i}" for i in range(trials)], n)
+    pdf["proximity"] = rng.random(len(x))
+    pdf["score"] = 0.2 + x @ [1.0, -2.0, 0.5] + rng.normal(size=len(x))
+    # batches that end in the middle of a trial
+    parts = [pdf[i:i + 47] for i in range(0, len(pdf), 47)]
+    got = pd.concat(local_ridges(["a", "b", "c"], n)(iter(parts))).set_index(["nct_id", "feature"])
+    assert len(got) == 3 * trials
+    for name, own in pdf.groupby("nct_id"):
+        # the penalty as three more rows: each weight should be 0
+        root = np.sqrt(own["proximity"].to_numpy())
+        lines = np.vstack([np.column_stack([own[["d_a", "d_b", "d_c"]], np.ones(n)]) * root[:, None], np.eye(3, 4)])
+        want = np.linalg.lstsq(lines, np.append(own["score"] * root, np.zeros(3)), rcond=None)[0]
+        assert np.allclose(got.loc[name, "weight"], want[:3])
+        assert np.allclose(got.loc[name, "local_score"], want[3])
 
 
 def test_local_explanations_one_row_per_trial_and_feature(spark):
