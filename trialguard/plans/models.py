@@ -22,6 +22,7 @@ from trialguard.operators import metrics as me
 from trialguard.operators import models as mo
 from trialguard.operators import profile as pr
 from trialguard.operators import sampling as sa
+from trialguard.operators.kernel_svm import kernel_svm_scores
 from trialguard.operators.tree_shap import tree_importance
 from trialguard.plans import common
 from trialguard.session import cut_lineage, output_dir, run_dir
@@ -106,6 +107,12 @@ subsampled_boosting = _single("subsampled_boosting")
 linear_svm = _single("linear_svm")
 
 
+def kernel_svm(spark: SparkSession, root: str) -> DataFrame:
+    """Margins of the time split's test trials under an SVM with curved boundaries."""
+    train, test, _ = _prepared(_time_rows(spark, root))
+    return kernel_svm_scores(train, test, seed=SEED).select("nct_id", "label", "score")
+
+
 def smote(spark: SparkSession, root: str) -> DataFrame:
     """Synthetic minority rows interpolated between standardized positive training rows."""
     train, _, _ = _prepared(_time_rows(spark, root))
