@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialguard.operators import labels as lab
 from trialguard.operators import status as st
+from trialguard.operators.label_review import label_review as review
 from trialguard.operators.rules import parse_rules, rule_document
 from trialguard.plans import common
 from trialguard.session import run_dir
@@ -21,6 +22,11 @@ def reason_word_counts(spark: SparkSession, root: str) -> DataFrame:
     return lab.reason_word_counts(common.stopped_studies(spark, root))
 
 
+def label_review(spark: SparkSession, root: str) -> DataFrame:
+    """Stop reasons whose safety label a person should check."""
+    return review(common.studies(spark, root))
+
+
 def keyword_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Coverage of stop reasons by the 20- and 37-keyword sets."""
     return lab.keyword_coverage(common.stopped_studies(spark, root))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialguard.operators import labels as lab
 from trialguard.operators import status as st
+from trialguard.operators import survival
 from trialguard.plans import common
 from trialguard.session import run_dir
 from trialguard.sources.registry import read_clean
@@ -99,6 +100,11 @@ def stop_rate_by_phase(spark: SparkSession, root: str) -> DataFrame:
     return st.stop_rate_by_phase(lab.with_safety_label(_studies(spark, root)))
 
 
+def stop_survival(spark: SparkSession, root: str) -> DataFrame:
+    """How long the trials of each phase run before they are stopped."""
+    return survival.stop_survival(_studies(spark, root))
+
+
 def status_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The status report row; writes its detail tables as Parquet under ``out``."""
     out = out or run_dir(spark, root, "status_report")
