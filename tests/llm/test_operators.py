@@ -221,7 +221,57 @@ modification, are permitted provided that the following conditions are met:
 
 3. Neither the name of the copyright holder nor the names of its
    contributors may be used to endorse or promote products derived from
-   this software without specific prior written permission.""",
+   this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE""",
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "GPL-2.0": """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.""",
+    "LGPL-2.1": """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""",
+    "LGPL-3.0": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Lesser General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "AGPL-3.0": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as
+published by the Free Software Foundation, either version 3 of the
+License, or (at your option) any later version.""",
+    "Unlicense": """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or
+distribute this software, either in source code form or as a compiled""",
+    "CC0-1.0": """To the extent possible under law, the author(s) have dedicated all copyright
+and related and neighboring rights to this software to the public domain
+worldwide. This software is distributed without any warranty.""",
 }
 
 
@@ -234,12 +284,19 @@ def test_published_licence_texts(spark, sign):
 
 
 def test_every_licence_rule_can_match(spark):
-    texts = [(i, "\n".join(licences.SENTENCES[s] for s in rule), name)
+    texts = [(i, "\n".join(licences.SENTENCES[s] for s in " ".join(rule).split()), name)
              for i, (name, rule) in enumerate((n, r) for n, rules in licences.RULES.items() for r in rules)]
     rows = licences.scan_licences(spark.createDataFrame(texts, f"{TEXTS}, name string")).collect()
     assert all(r.name in r.licences for r in rows)
 
 
+def test_licences_named_by_identifier(spark):
+    texts = ["// SPDX-License-Identifier: Apache-2.0\npackage kalo", "# SPDX-License-Identifier: LGPL-2.1-or-later",
+             "/* SPDX-License-Identifier: MIT */", "SPDX-License-Identifier: Kalo-1.0"]
+    rows = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), TEXTS)).orderBy("doc_id").collect()
+    assert [r.licences for r in rows] == [["Apache-2.0"], ["LGPL-2.1"], ["MIT"], []]
+
+
 def test_mixing_reaches_its_targets(spark):
     languages_ = {"x": ("ka", "lo", "mi"), "y": ("ter", "sun", "ve")}
     rows = [(i, _prose(i, 60, languages_["x" if i % 4 else "y"]), ("x" if i % 4 else "y") if i % 3 else None)

@@ -40,8 +40,34 @@ SENTENCES = {
     "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to "
                    "endorse or promote products derived from this software without specific prior written "
                    "permission.",
+    "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
+                  "and the following disclaimer in the documentation and/or other materials provided with the "
+                  "distribution.",
+    "bsd-warranty": "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR "
+                    "IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND "
+                    "FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+                 "is hereby granted, provided that the above copyright notice and this permission notice appear in "
+                 "all copies.",
+    "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "gpl2-grant": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                  "General Public License as published by the Free Software Foundation; either version 2 of the "
+                  "License, or (at your option) any later version.",
+    "lgpl2-grant": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                   "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of "
+                   "the License, or (at your option) any later version.",
+    "lgpl3-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                   "Lesser General Public License as published by the Free Software Foundation, either version 3 of "
+                   "the License, or (at your option) any later version.",
+    "agpl3-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                   "Affero General Public License as published by the Free Software Foundation, either version 3 of "
+                   "the License, or (at your option) any later version.",
+    "unlicense-notice": "This is free and unencumbered software released into the public domain.",
+    "cc0-notice": "To the extent possible under law, the author(s) have dedicated all copyright and related and "
+                  "neighboring rights to this software to the public domain worldwide.",
 }
-#: Per licence, sequences of sentences of which one must occur in order.
+#: Per licence, sequences of sentences of which one must occur in order, with
+#: others between them. Identifiers in one string must follow each other directly.
 RULES = {
     "MIT": [["mit-notice"], ["mit-notice-2"], ["mit-grant", "mit-condition"]],
     "Apache-2.0": [["apache-notice"], ["apache-grant", "apache-copy"]],
@@ -50,9 +76,23 @@ RULES = {
     "CC-BY-SA-4.0": [["cc-by-sa-notice"]],
     "CC-BY-NC-4.0": [["cc-by-nc-notice"]],
     "BSD-3-Clause": [["bsd-grant", "bsd-endorse"]],
+    "BSD-2-Clause": [["bsd-grant", "bsd-binary bsd-warranty"]],
+    "ISC": [["isc-grant"]],
+    "MPL-2.0": [["mpl-notice"]],
+    "GPL-2.0": [["gpl2-grant"]],
+    "LGPL-2.1": [["lgpl2-grant"]],
+    "LGPL-3.0": [["lgpl3-grant"]],
+    "AGPL-3.0": [["agpl3-grant"]],
+    "Unlicense": [["unlicense-notice"]],
+    "CC0-1.0": [["cc0-notice"]],
 }
+# Source files often name their licence in one line, by its SPDX identifier.
+for _licence, _rules in RULES.items():
+    for _form in ("", "-only", "-or-later") if "GPL" in _licence else ("",):
+        SENTENCES[f"spdx-{_licence}{_form}"] = f"SPDX-License-Identifier: {_licence}{_form}"
+        _rules.append([f"spdx-{_licence}{_form}"])
 #: Every known sentence holds one of these, so other texts need no splitting.
-ANCHORS = ("licen", "permission", "warranty", "redistribut")
+ANCHORS = ("licen", "permission", "warranty", "redistribut", "public domain")
 
 
 def normalised(text: Column) -> Column:
