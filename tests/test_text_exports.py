@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of
 from trialguard.plans.registry import registry_ingest
+from trialguard.sources import exports
 from trialguard.sources.exports import read_export, write_export
 from trialguard.sources.registry import SchemaError
 
@@ -42,6 +43,13 @@ def test_quoted_line_breaks_at_any_split_point(spark, awkward, size):
     assert tasks > 1 or size == "128m"
 
 
+def test_the_text_is_stored_only_once(spark, awkward, monkeypatch):
+    rows, path = awkward
+    stored, store = [], exports.cut_lineage
+    monkeypatch.setattr(exports, "cut_lineage", lambda table: stored.append(table) or store(table))
+    assert read_export(spark, path).count() == len(rows) and len(stored) == 1
+
+
 def test_headers_blank_lines_and_carriage_returns(spark, tmp_path):
     (tmp_path / "one.txt").write_bytes('﻿b|a\r\n1|"x\r\ny"\r\n\r\n||\r\n2|z'.encode())
     found = read_export(spark, str(tmp_path / "one.txt"))
