@@ -152,3 +152,26 @@ def test_partition_combine_keeps_each_trials_latest_version():
         w = want[r.nct_id]
         assert (r.updated_us, r.change_id) == (w[1], w[2])
         assert (r.overall_status if isinstance(r.overall_status, str) else None) == w[3]
+
+
+def test_one_call_folds_the_versions_of_many_trials():
+    import pandas as pd
+
+    class Kept:
+        """Holds a group's state as the stream does."""
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def fold(*rows):
+        frame = pd.DataFrame(rows, columns=["nct_id", "updated_us", "change_id", "overall_status"])
+        moves = list(feed.latest_status_deltas((3,), iter([frame[:2], frame[2:]]), kept))
+        return {r.overall_status: r.delta for m in moves for r in m.itertuples()}
+
+    kept = Kept()
+    assert fold(("T1", 5, 1, "A"), ("T2", 5, 2, "A"), ("T3", 1, 3, None), ("T1", 4, 9, "B")) == {"A": 2, None: 1}
+    # T1 moves on, T2 comes late, T3 comes again and T4 is new
+    assert fold(("T1", 5, 4, "B"), ("T2", 4, 8, "C"), ("T3", 1, 3, None), ("T4", 1, 5, "A")) == {"B": 1}
+    assert fold(("T2", 4, 8, "C")) == {}
+    assert dict(zip(kept.get[0], kept.get[3])) == {"T1": "B", "T2": "A", "T3": None, "T4": "A"}

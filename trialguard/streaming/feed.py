@@ -1,9 +1,10 @@
 """Structured Streaming jobs over the registry change feed.
 
 The feed is read as a file stream. Per-trial state lives in Spark's state
-store, keyed by ``nct_id`` and checkpointed with the stream's offsets, so a
-micro-batch reads and writes only the state of the trials it carries, and a
-restart resumes from the last committed batch.
+store, keyed by ``nct_id`` or a group of them and checkpointed with the
+stream's offsets, so a micro-batch reads and writes only the state of the
+trials it carries and their groups, and a restart resumes from the last
+committed batch.
 
 * Safety alerts are a built-in streaming aggregate: the ``min`` of a struct
   ordered by (updated_at, change_id) per trial. It is combined partially on
@@ -13,10 +14,12 @@ restart resumes from the last committed batch.
   number, so a replayed batch rewrites the same files.
 * Status counts need the status a trial leaves as well as the one it enters.
   Each input partition first keeps only every trial's latest version (a
-  map-side combine); then ``applyInPandasWithState`` keeps the per-trial
-  latest version and emits -1 for the old and +1 for the new status whenever
-  a trial's current status changes. Each batch adds its moves to the small
-  counts table (one row per status), written as a numbered snapshot.
+  map-side combine); then ``applyInPandasWithState`` keeps the latest versions
+  of a group of trials and emits -1 for the old and +1 for the new status
+  whenever a trial's current status changes. Trials share a group by a hash of
+  their id, so Python is called per group and not per trial. Each batch adds
+  its moves to the small counts table (one row per status), written as a
+  numbered snapshot.
 
 Both merges are order-independent and ignore repeated deliveries: a late
 version only counts when it is later than the kept one (or, for alerts,
@@ -25,9 +28,9 @@ earlier), and a copy equals what is kept.
 
 from __future__ import annotations
 
+from collections import Counter
 from typing import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,10 +41,15 @@ from trialguard.operators.labels import label_column
 from trialguard.sources.registry import STUDY_VERSIONS_SCHEMA, clean_strings
 from trialguard.sources.snapshots import SnapshotTable
 
+#: Groups of trials whose latest versions are kept together. Part of a stream's
+#: checkpoint: a stream begun with another number can't be resumed.
+TRIAL_GROUPS = 1 << 14
+#: The latest version of each trial of a group, one array per column.
 LATEST_STATE = T.StructType([
-    T.StructField("updated_us", T.LongType()),
-    T.StructField("change_id", T.LongType()),
-    T.StructField("overall_status", T.StringType()),
+    T.StructField("nct_id", T.ArrayType(T.StringType())),
+    T.StructField("updated_us", T.ArrayType(T.LongType())),
+    T.StructField("change_id", T.ArrayType(T.LongType())),
+    T.StructField("overall_status", T.ArrayType(T.StringType())),
 ])
 STATUS_DELTA = T.StructType([
     T.StructField("overall_status", T.StringType()),
@@ -75,31 +83,30 @@ def _run(stream: DataFrame, checkpoint: str, on_batch, mode: str) -> None:
 
 def latest_status_deltas(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
                          ) -> Iterator[pd.DataFrame]:
-    """Fold one trial's new versions into its kept latest version; emit -1 for
-    the status it leaves and +1 for the status it enters when they differ."""
-    old = tuple(state.get) if state.exists else None
-    best = old
+    """Fold new versions of a group's trials into the kept latest versions; emit
+    by how much each status gains or loses trials."""
+    latest = {trial: version for trial, *version in zip(*state.get)} if state.exists else {}
+    moves, changed = Counter(), False
     for frame in frames:
-        if frame.empty:
-            continue
-        u = frame["updated_us"].to_numpy()
-        c = frame["change_id"].to_numpy()
-        i = np.lexsort((c, u))[-1]
-        cand = (int(u[i]), int(c[i]), frame["overall_status"].iat[i])
-        if best is None or cand[:2] > best[:2]:
-            best = cand
-    if best is None or best[:2] == (old[:2] if old else None):
-        return
-    new_status = None if pd.isna(best[2]) else best[2]
-    state.update((best[0], best[1], new_status))
-    if old is None:
-        yield pd.DataFrame({"overall_status": [new_status], "delta": [1]})
-    elif old[2] != new_status:
-        yield pd.DataFrame({"overall_status": [old[2], new_status], "delta": [-1, 1]})
+        for trial, *version in zip(*[frame[c].tolist() for c in LATEST_STATE.names]):
+            old = latest.get(trial)
+            if old is not None and version[:2] <= old[:2]:
+                continue
+            if pd.isna(version[2]):
+                version[2] = None
+            if old is not None:
+                moves[old[2]] -= 1
+            moves[version[2]] += 1
+            latest[trial], changed = version, True
+    if changed:
+        state.update((list(latest), *map(list, zip(*latest.values()))))
+    moves = {status: delta for status, delta in moves.items() if delta}
+    if moves:
+        yield pd.DataFrame({"overall_status": list(moves), "delta": list(moves.values())})
 
 
 def _latest_rows(frame: pd.DataFrame) -> pd.DataFrame:
-    ordered = frame.sort_values(["nct_id", "updated_us", "change_id"], kind="stable")
+    ordered = frame.sort_values(["updated_us", "change_id"], kind="stable")
     return ordered.drop_duplicates("nct_id", keep="last")
 
 
@@ -132,7 +139,8 @@ def status_deltas(versions: DataFrame) -> DataFrame:
     keyed = versions.select("nct_id", F.unix_micros("updated_at").alias("updated_us"),
                             "change_id", "overall_status")
     combined = keyed.mapInPandas(latest_in_partition, keyed.schema)
-    return combined.groupBy("nct_id").applyInPandasWithState(
+    grouped = combined.withColumn("trial_group", F.pmod(F.xxhash64("nct_id"), F.lit(TRIAL_GROUPS)))
+    return grouped.groupBy("trial_group").applyInPandasWithState(
         latest_status_deltas, STATUS_DELTA, LATEST_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
