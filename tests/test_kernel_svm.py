@@ -3,9 +3,9 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from trialguard.operators import metrics
+from trialguard.operators import kernel_svm, metrics
 from trialguard.operators.kernel_svm import kernel_svm_scores
-from trialguard.operators.models import fit, score_rows
+from trialguard.operators.models import estimator, fit, score_rows
 
 
 def _rings(spark):
@@ -29,3 +29,17 @@ def test_divides_two_rings_and_refits_alike(spark):
     assert metrics.roc_auc(linear).first()["auc"] < 0.7
     again = kernel_svm_scores(train.repartition(5), test, ["a", "b"])
     assert scored.select("nct_id", "score").exceptAll(again.select("nct_id", "score")).count() == 0
+
+
+def test_cosines_are_not_stored_beside_the_copy_that_the_fit_makes(spark, monkeypatch):
+    train, test = _rings(spark)
+    stored = []
+
+    class Machine:
+        def fit(self, data):
+            stored.append(data.storageLevel)
+            return estimator("linear_svm").fit(data)
+
+    monkeypatch.setattr(kernel_svm, "estimator", lambda name: Machine())
+    kernel_svm_scores(train, test, ["a", "b"])
+    assert [(level.useMemory, level.useDisk) for level in stored] == [(False, False)]

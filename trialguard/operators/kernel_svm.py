@@ -41,12 +41,12 @@ def kernel_svm_scores(train: DataFrame, test: DataFrame, features=FEATURES, size
                       gamma: float | None = None, seed: int = 42) -> DataFrame:
     """``test`` with ``score``, the signed margin of a machine fitted on the
     weighted, standardized rows of ``train``; above 0 means class 1."""
-    rows = stable_layout(train.select("nct_id", "label", "weight", *features))
-    data = with_fourier_features(rows, features, size, gamma, seed).select("label", "weight", "features")
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    # the fit keeps its own copy of the cosines, so only the few features they are made from are kept here
+    rows = stable_layout(train.select("nct_id", "label", "weight", *features)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        data = with_fourier_features(rows, features, size, gamma, seed).select("label", "weight", "features")
         model = estimator("linear_svm").fit(data)
     finally:
-        data.unpersist()
+        rows.unpersist()
     scored = model.transform(with_fourier_features(test, features, size, gamma, seed))
     return scored.select(*test.columns, vector_to_array("rawPrediction")[1].alias("score"))
