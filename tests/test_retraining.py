@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from trialguard.operators import models as mo
+from trialguard.operators import nested_fits
+from trialguard.operators import sampling as sa
 from trialguard.plans import common, conditions, retraining
 
 
@@ -42,3 +46,29 @@ def test_synthetic_rows_balance_the_training_rows_alone(spark, small_dir, labell
     assert (plain["train_positives"] + plain["test_positives"] == labelled["label"].sum()).all()
     assert (more["train_positives"] * 2 == more["train_rows"]).all()
     assert got["test_rows"].nunique() == 1 and got["auc"].between(0, 1).all()
+
+
+def test_models_of_growing_training_sets_equal_single_fits(spark):
+    rows = spark.range(3000).select(
+        F.format_string("NCT%08d", "id").alias("nct_id"), (F.col("id") % 6 + 2018).cast("int").alias("year"),
+        (F.randn(1) * 3 + 500).alias("a"), (F.randn(2) * 0.01).alias("b"), F.lit(4.7).alias("same"), F.rand(3).alias("u"))
+    # d is constant until 2021
+    rows = rows.withColumn("d", F.when(F.col("year") > 2021, F.col("u")).otherwise(0.3)).withColumn(
+        "label", (F.col("a") - 505 + 100 * F.col("b") + 4 * F.col("u") > 0).cast("int")).drop("u").cache()
+    features = ["a", "b", "same", "d"]
+    together = nested_fits.fit_before(rows, "year", [2021, 2023], features)
+    for year, score in together.items():
+        train = rows.where(F.col("year") < year)
+        scaler = sa.fit_scaler(train, features)
+        model = mo.fit("logistic_regression", sa.balanced_weights(sa.apply_scaler(train, scaler, features)), features)
+        alone = mo.score_rows(model, sa.apply_scaler(train, scaler, features), features).withColumnRenamed("score", "alone")
+        apart = train.withColumn("score", score).join(alone, "nct_id").agg(F.max(F.abs(F.col("score") - F.col("alone"))))
+        assert apart.first()[0] < 1e-5
+
+
+def test_yearly_models_read_the_training_rows_together(spark, small_dir, monkeypatch):
+    calls, fit_before = [], retraining.fit_before
+    monkeypatch.setattr(retraining, "fit_before", lambda *a: calls.append(a) or fit_before(*a))
+    monkeypatch.setattr(mo, "stable_layout", lambda *a: pytest.fail("a fit laid out its own copy of the rows"))
+    retraining.yearly_retraining(spark, small_dir)
+    assert len(calls) == 1
